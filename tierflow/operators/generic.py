@@ -109,3 +109,31 @@ def rolling_sums(df: DataFrame, keys: Sequence[str], order: str, cols: dict[str,
     else:
         raise ValueError(f"unknown frame {frame!r}")
     return df.withColumns({out: F.sum(src).over(w) for src, out in cols.items()})
+
+
+def keyed_lookup(df: DataFrame, lookup: DataFrame, needs: Column, keys: Sequence[str],
+                 spread: str) -> DataFrame:
+    """Left-join ``lookup`` onto the rows of ``df`` that satisfy ``needs``; other rows pass.
+
+    Rows that need no lookup, or whose key is null, would all hash to one shuffle partition if
+    they joined on a null key.  They join instead on a key built from their own ``spread``
+    column (a near-unique id), which matches nothing and spreads them over all partitions.
+    The first key must be a whole-number column.  Adaptive execution still turns the join into
+    a broadcast when the lookup turns out small at run time.
+    """
+    keys = list(keys)
+    lookup_row = needs & F.lit(True)
+    for k in keys:
+        lookup_row = lookup_row & F.col(k).isNotNull()
+    first_type = df.schema[keys[0]].dataType
+    left = df.withColumns({
+        "_lk_kind": F.when(lookup_row, F.lit(0)).otherwise(F.lit(1)),
+        f"_lk_{keys[0]}": F.when(lookup_row, F.col(keys[0]))
+                          .otherwise(F.col(spread).cast(first_type)),
+        **{f"_lk_{k}": F.when(lookup_row, F.col(k)) for k in keys[1:]},
+    })
+    right = lookup.select(F.lit(0).alias("_lk_kind"),
+                          *[F.col(k).alias(f"_lk_{k}") for k in keys],
+                          *[c for c in lookup.columns if c not in keys])
+    on = ["_lk_kind", *[f"_lk_{k}" for k in keys]]
+    return left.join(right, on, "left").drop(*on)

@@ -6,13 +6,32 @@ fails at the read rather than deep inside the report.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 MONEY_IN = T.DecimalType(18, 6)
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+          "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+          "double": T.DoubleType(), "boolean": T.BooleanType()}
+
+
+def parse_columns(spec: str) -> T.StructType:
+    """A flat schema from 'name type, name type, ...' text; types are those of ``_TYPES`` and
+    ``decimal(p,s)``.  Works without a running session, so schemas can be module constants."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", spec.strip()):
+        name, kind = part.split(None, 1)
+        kind = kind.strip().lower()
+        decimal = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", kind)
+        dtype = T.DecimalType(int(decimal[1]), int(decimal[2])) if decimal else _TYPES[kind]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
+
+
+_schema = parse_columns
 
 
 SCHEMAS: dict[str, T.StructType] = {
