@@ -50,7 +50,8 @@ def customer_txn_sequence(eligible: DataFrame) -> DataFrame:
     rows = eligible.filter(F.col("customer_id").isNotNull()).select("txn_id", "customer_id",
                                                                     "event_ts")
     return sequence_within(rows, ["customer_id"], [F.col("event_ts"), F.col("txn_id")],
-                           F.to_date("event_ts"), "seq")
+                           F.to_date("event_ts"), "seq").select("txn_id", "customer_id",
+                                                                "event_ts", "seq")
 
 
 def channel_acquisition_cost(contribution: DataFrame) -> DataFrame:

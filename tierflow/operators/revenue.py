@@ -91,7 +91,8 @@ def bill_lines(clean: DataFrame) -> DataFrame:
     return (clean.select("bill_id", "prospect_id", "patient_id", "practice_id", "doctor_id",
                          F.inline(F.array(*parts)))
             .filter(F.col("keep") & F.col("bill_date").isNotNull())
-            .drop("keep"))
+            .select("bill_id", "prospect_id", "patient_id", "practice_id", "doctor_id",
+                    "bill_date", "line_type", "amount"))
 
 
 def billed_monthly_revenue(lines: DataFrame) -> DataFrame:
