@@ -175,7 +175,7 @@ def approx_distinct(df: DataFrame, keys: list[str], col: str, exact_below: int =
     """
     estimates = df.groupBy(*keys).agg(_distinct_estimate(col).alias("_estimate"))
     small = estimates.filter(F.col("_estimate") < exact_below).select(*keys)
-    exact = (df.join(small, [F.col(k).eqNullSafe(small[k]) for k in keys], "left_semi")
+    exact = (df.join(small, [df[k].eqNullSafe(small[k]) for k in keys], "left_semi")
              .groupBy(*keys).agg(F.count_distinct(col).alias("_exact")))
     return (estimates.join(exact, [estimates[k].eqNullSafe(exact[k]) for k in keys], "left")
             .select(*[estimates[k] for k in keys],

@@ -254,3 +254,19 @@ def practice_speciality(spark: SparkSession, root: str) -> DataFrame:
 
 def speciality_backfill(spark: SparkSession, root: str) -> DataFrame:
     return Report(spark, root).view("speciality_backfill")
+
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return Report(spark, root).view("approx_monthly_active_customers")
+
+
+def approx_share_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return Report(spark, root).view("approx_share_quantiles_by_type")
+
+
+def approx_distinct_patients_by_practice(spark: SparkSession, root: str) -> DataFrame:
+    return Report(spark, root).view("approx_distinct_patients_by_practice")
+
+
+def approx_tier_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return Report(spark, root).view("approx_tier_customers_by_month")

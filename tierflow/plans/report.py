@@ -266,6 +266,18 @@ VIEWS = {
     "doctor_directory": lambda r: r.directory,
     "practice_speciality": lambda r: r.practice_spec,
     "speciality_backfill": lambda r: r.backfilled,
+    # approximate views for frequent trend checks
+    "approx_monthly_active_customers": lambda r: insights.approx_distinct(
+        r.tables.transactions.select(F.trunc("event_ts", "month").cast("date").alias("month"),
+                                     "customer_id"),
+        ["month"], "customer_id").withColumnRenamed("estimate", "customers"),
+    "approx_share_quantiles_by_type": lambda r: insights.approx_share_quantiles(
+        r.tables.transactions),
+    "approx_distinct_patients_by_practice": lambda r: insights.approx_distinct(
+        r.tables.bills, ["practice_id"], "patient_id").withColumnRenamed("estimate", "patients"),
+    "approx_tier_customers_by_month": lambda r: insights.approx_distinct(
+        r.snapshots(), ["month", "tier"], "customer_id").withColumnRenamed("estimate",
+                                                                           "customers"),
 }
 
 # Steps that publish rows of the transaction export keep its money type (decimal(18,6)).
