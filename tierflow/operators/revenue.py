@@ -79,7 +79,9 @@ def bills_quarantine(bills: DataFrame, params: ReportParams = DEFAULT) -> DataFr
 
 def bill_lines(clean: DataFrame) -> DataFrame:
     """One dated line per positive bill component, plus a negative 'refund' line for a positive
-    refund total; undated lines are dropped.  One pass over the bills (no union of scans)."""
+    refund total; undated lines are dropped.  One pass over the bills (no union of scans).
+    Bills without a ``bill_id`` column (as on a stream, where no global numbering exists) give
+    lines without it."""
     parts = [F.struct(F.lit(name).alias("line_type"), as_money(f"{name}_share").alias("amount"),
                       F.col(date_col).alias("bill_date"),
                       (F.col(f"{name}_share") > 0).alias("keep"))
@@ -88,11 +90,11 @@ def bill_lines(clean: DataFrame) -> DataFrame:
                           as_money(-F.col("refund_total")).alias("amount"),
                           F.col("refund_date").alias("bill_date"),
                           (F.col("refund_total") > 0).alias("keep")))
-    return (clean.select("bill_id", "prospect_id", "patient_id", "practice_id", "doctor_id",
-                         F.inline(F.array(*parts)))
+    ids = [c for c in ("bill_id", "prospect_id", "patient_id", "practice_id", "doctor_id")
+           if c in clean.columns]
+    return (clean.select(*ids, F.inline(F.array(*parts)))
             .filter(F.col("keep") & F.col("bill_date").isNotNull())
-            .select("bill_id", "prospect_id", "patient_id", "practice_id", "doctor_id",
-                    "bill_date", "line_type", "amount"))
+            .select(*ids, "bill_date", "line_type", "amount"))
 
 
 def billed_monthly_revenue(lines: DataFrame) -> DataFrame:
