@@ -209,3 +209,42 @@ def mean_share_by(allocated: DataFrame, key: str) -> DataFrame:
     """Rows and mean non-null share per non-null ``key``, a check on the allocation."""
     return (allocated.filter(F.col(key).isNotNull()).groupBy(key)
             .agg(F.count(F.lit(1)).alias("txns"), F.avg("share").alias("mean_share")))
+
+
+# SQL statements of the ledger steps, for checking the operators on another engine; the tables
+# are visible under their names.
+CORPORATE_ONLY_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(*) AS txn_rows
+FROM transactions
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+HAVING BOOL_AND(COALESCE(txn_type = 'corporate', FALSE))
+"""
+
+CLINIC_TXN_COUNTS_SQL = """
+WITH corporate AS (""" + CORPORATE_ONLY_CUSTOMERS_SQL + """),
+eligible AS (
+  SELECT t.* FROM transactions t
+  WHERE t.is_monetisable = 1
+    AND (t.customer_id IS NULL OR t.customer_id NOT IN (SELECT customer_id FROM corporate))
+)
+SELECT practice_id, CAST(date_trunc('month', event_ts) AS DATE) AS month, COUNT(*) AS txns
+FROM eligible
+WHERE lower(program) = 'clinic' AND is_monetised = 1 AND practice_id IS NOT NULL
+GROUP BY practice_id, CAST(date_trunc('month', event_ts) AS DATE)
+"""
+
+RELATION_LIVE_DUPLICATES_SQL = """
+SELECT practice_id, doctor_id, COUNT(*) AS live_relations
+FROM relations
+WHERE status = 'LIVE'
+GROUP BY practice_id, doctor_id
+HAVING COUNT(*) >= 2
+"""
+
+UNIT_COST_PARSE_SQL = """
+SELECT txn_type, channel, unit_cost AS unit_cost_text,
+       CASE WHEN regexp_full_match(trim(unit_cost), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+            THEN CAST(CAST(trim(unit_cost) AS DECIMAL(18,6)) AS DOUBLE) END AS unit_cost
+FROM unit_costs
+"""

@@ -101,3 +101,31 @@ def latest_month_rows(txns: DataFrame) -> DataFrame:
 __all__ = ["transactions_quarantine", "split_transactions", "duplicate_transaction_report",
            "placeholder_customer_detection", "month_mismatch_report", "distinct_transactions",
            "ledger_stats", "latest_month_rows"]
+
+
+# SQL statements of the export checks, for checking the operators on another engine; the tables
+# are visible under their names.
+DUPLICATE_TRANSACTION_REPORT_SQL = """
+WITH copies AS (
+  SELECT txn_id, COUNT(*) AS copies FROM transactions GROUP BY txn_id HAVING COUNT(*) > 1
+), variants AS (
+  SELECT txn_id, COUNT(*) AS variants FROM (SELECT DISTINCT * FROM transactions) GROUP BY txn_id
+)
+SELECT c.txn_id, c.copies, v.variants = 1 AS identical
+FROM copies c JOIN variants v ON v.txn_id = c.txn_id
+"""
+
+PLACEHOLDER_CUSTOMER_DETECTION_SQL = """
+WITH total AS (SELECT COUNT(*) AS n FROM transactions)
+SELECT customer_id, COUNT(*) AS txns, CAST(COUNT(*) AS DOUBLE) / MAX(total.n) AS row_share
+FROM transactions, total
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+HAVING COUNT(*) >= 0.01 * MAX(total.n)
+"""
+
+MONTH_MISMATCH_REPORT_SQL = """
+SELECT txn_id, event_ts, month, CAST(date_trunc('month', event_ts) AS DATE) AS expected_month
+FROM transactions
+WHERE month IS NULL OR month <> CAST(date_trunc('month', event_ts) AS DATE)
+"""

@@ -170,3 +170,22 @@ def appointment_source_mix(payments: DataFrame, appointments: DataFrame) -> Data
             .agg(F.count(F.lit(1)).alias("payments"), as_money(F.sum("amount")).alias("amount"),
                  F.count(F.when(F.col("is_cancelled") == 1, 1)).alias("cancelled")))
 
+
+
+# SQL statements of the daily totals, for checking the operators on another engine; the tables
+# are visible under their names.
+PAYMENT_DAILY_REVENUE_SQL = """
+SELECT p.clinic_id, p.bill_date, CAST(SUM(p.amount) AS DOUBLE) AS amount
+FROM payments p
+WHERE p.is_cancelled = 0 AND p.is_refund = 0
+  AND p.appointment_id IN (SELECT appointment_id FROM appointments WHERE source = 'marketplace')
+GROUP BY p.clinic_id, p.bill_date
+"""
+
+INVOICE_DAILY_REVENUE_SQL = """
+SELECT i.clinic_id, i.bill_date, CAST(SUM(i.amount) AS DOUBLE) AS amount
+FROM invoices i
+WHERE i.is_cancelled = 0 AND i.line_type = 'treatment'
+  AND i.appointment_id IN (SELECT appointment_id FROM appointments WHERE source = 'marketplace')
+GROUP BY i.clinic_id, i.bill_date
+"""
