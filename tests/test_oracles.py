@@ -17,6 +17,12 @@ CASES = {
     "duplicate_transaction_report": quality.DUPLICATE_TRANSACTION_REPORT_SQL,
     "placeholder_customer_detection": quality.PLACEHOLDER_CUSTOMER_DETECTION_SQL,
     "month_mismatch_report": quality.MONTH_MISMATCH_REPORT_SQL,
+    "eligible_transactions": ledger.ELIGIBLE_TRANSACTIONS_SQL,
+    "billed_txn_counts": ledger.BILLED_TXN_COUNTS_SQL,
+    "program_routes": ledger.PROGRAM_ROUTES_SQL,
+    "latest_month_rows": quality.LATEST_MONTH_ROWS_SQL,
+    "distinct_transactions": quality.DISTINCT_TRANSACTIONS_SQL,
+    "appointment_source_mix": revenue.APPOINTMENT_SOURCE_MIX_SQL,
 }
 
 

@@ -221,17 +221,39 @@ GROUP BY customer_id
 HAVING BOOL_AND(COALESCE(txn_type = 'corporate', FALSE))
 """
 
+ELIGIBLE_TRANSACTIONS_SQL = """
+SELECT t.txn_id, t.event_ts, t.txn_type, t.practice_id, t.relation_id, t.is_monetisable, t.city,
+       t.customer_id, lower(t.program) AS program, t.is_monetised, t.speciality, t.channel,
+       t.platform, t.search_type, t.revenue, t.month,
+       CASE WHEN t.txn_type = 'retail' THEN CAST(137 AS DECIMAL(18,6)) ELSE t.share END AS share
+FROM transactions t
+WHERE t.is_monetisable = 1
+  AND (t.customer_id IS NULL
+       OR t.customer_id NOT IN (SELECT customer_id FROM (""" + CORPORATE_ONLY_CUSTOMERS_SQL + """)))
+"""
+
 CLINIC_TXN_COUNTS_SQL = """
-WITH corporate AS (""" + CORPORATE_ONLY_CUSTOMERS_SQL + """),
-eligible AS (
-  SELECT t.* FROM transactions t
-  WHERE t.is_monetisable = 1
-    AND (t.customer_id IS NULL OR t.customer_id NOT IN (SELECT customer_id FROM corporate))
-)
 SELECT practice_id, CAST(date_trunc('month', event_ts) AS DATE) AS month, COUNT(*) AS txns
-FROM eligible
-WHERE lower(program) = 'clinic' AND is_monetised = 1 AND practice_id IS NOT NULL
-GROUP BY practice_id, CAST(date_trunc('month', event_ts) AS DATE)
+FROM (""" + ELIGIBLE_TRANSACTIONS_SQL + """)
+WHERE program = 'clinic' AND is_monetised = 1 AND practice_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BILLED_TXN_COUNTS_SQL = """
+SELECT practice_id, relation_id, CAST(date_trunc('month', event_ts) AS DATE) AS month,
+       COUNT(*) AS txns
+FROM (""" + ELIGIBLE_TRANSACTIONS_SQL + """)
+WHERE program = 'billed' AND is_monetised = 1 AND practice_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+PROGRAM_ROUTES_SQL = """
+SELECT CASE WHEN program = 'billed' THEN 'billed' WHEN program = 'clinic' THEN 'clinic'
+            ELSE 'other' END AS route,
+       CAST(date_trunc('month', event_ts) AS DATE) AS month,
+       COUNT(*) AS txns, COUNT(*) FILTER (WHERE is_monetised = 1) AS monetised_txns
+FROM (""" + ELIGIBLE_TRANSACTIONS_SQL + """)
+GROUP BY 1, 2
 """
 
 RELATION_LIVE_DUPLICATES_SQL = """

@@ -129,3 +129,11 @@ SELECT txn_id, event_ts, month, CAST(date_trunc('month', event_ts) AS DATE) AS e
 FROM transactions
 WHERE month IS NULL OR month <> CAST(date_trunc('month', event_ts) AS DATE)
 """
+
+LATEST_MONTH_ROWS_SQL = """
+SELECT txn_id, event_ts, customer_id, month
+FROM transactions
+WHERE month = (SELECT MAX(month) FROM transactions)
+"""
+
+DISTINCT_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM transactions"

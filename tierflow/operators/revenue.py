@@ -189,3 +189,10 @@ WHERE i.is_cancelled = 0 AND i.line_type = 'treatment'
   AND i.appointment_id IN (SELECT appointment_id FROM appointments WHERE source = 'marketplace')
 GROUP BY i.clinic_id, i.bill_date
 """
+
+APPOINTMENT_SOURCE_MIX_SQL = """
+SELECT a.source, COUNT(*) AS payments, CAST(SUM(p.amount) AS DOUBLE) AS amount,
+       COUNT(*) FILTER (WHERE p.is_cancelled = 1) AS cancelled
+FROM payments p LEFT JOIN appointments a ON a.appointment_id = p.appointment_id
+GROUP BY a.source
+"""
