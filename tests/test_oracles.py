@@ -2,7 +2,7 @@
 
 import pytest
 
-from tierflow.operators import ledger, quality, revenue
+from tierflow.operators import insights, ledger, quality, revenue
 from tierflow.plans import queries as q
 
 from .helpers import as_multiset, duckdb_rows, spark_rows
@@ -23,6 +23,10 @@ CASES = {
     "latest_month_rows": quality.LATEST_MONTH_ROWS_SQL,
     "distinct_transactions": quality.DISTINCT_TRANSACTIONS_SQL,
     "appointment_source_mix": revenue.APPOINTMENT_SOURCE_MIX_SQL,
+    "clean_clinic_master": revenue.CLEAN_CLINIC_MASTER_SQL,
+    "clinic_master_conflicts": revenue.CLINIC_MASTER_CONFLICTS_SQL,
+    "ledger_stats": quality.LEDGER_STATS_SQL,
+    "customer_txn_sequence": insights.CUSTOMER_TXN_SEQUENCE_SQL,
 }
 
 

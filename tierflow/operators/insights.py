@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import as_money, month_start, shift_months
 from .generic import month_index
+from .ledger import ELIGIBLE_TRANSACTIONS_SQL
 
 
 def _first_txn(rows: DataFrame) -> DataFrame:
@@ -189,3 +190,13 @@ def approx_share_quantiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame
     q = F.percentile_approx("share", [0.5, 0.9], accuracy)
     return (rows.groupBy("txn_type").agg(F.count(F.lit(1)).alias("values"), q.alias("_q"))
             .select("txn_type", "values", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+# SQL statement of the customer sequence, for checking the operator on another engine; the
+# transaction table is visible under its name.
+CUSTOMER_TXN_SEQUENCE_SQL = """
+SELECT txn_id, customer_id, event_ts,
+       ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY event_ts, txn_id) AS seq
+FROM (""" + ELIGIBLE_TRANSACTIONS_SQL + """)
+WHERE customer_id IS NOT NULL
+"""

@@ -137,3 +137,10 @@ WHERE month = (SELECT MAX(month) FROM transactions)
 """
 
 DISTINCT_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM transactions"
+
+LEDGER_STATS_SQL = """
+SELECT COUNT(*) AS txns, COUNT(DISTINCT customer_id) AS customers,
+       CAST(AVG(share) AS DOUBLE) AS mean_share, CAST(MAX(share) AS DOUBLE) AS max_share,
+       MIN(event_ts) AS first_event, MAX(event_ts) AS last_event, MAX(month) AS last_month
+FROM transactions
+"""

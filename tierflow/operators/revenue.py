@@ -196,3 +196,24 @@ SELECT a.source, COUNT(*) AS payments, CAST(SUM(p.amount) AS DOUBLE) AS amount,
 FROM payments p LEFT JOIN appointments a ON a.appointment_id = p.appointment_id
 GROUP BY a.source
 """
+
+# An id as a whole number: trimmed text read as a decimal with a zero fraction, else null.
+_WHOLE_ID_SQL = ("CASE WHEN TRY_CAST(trim({c}) AS DECIMAL(38,10)) = "
+                 "floor(TRY_CAST(trim({c}) AS DECIMAL(38,10))) "
+                 "THEN CAST(TRY_CAST(trim({c}) AS DECIMAL(38,10)) AS BIGINT) END")
+
+CLEAN_CLINIC_MASTER_SQL = f"""
+SELECT DISTINCT {_WHOLE_ID_SQL.format(c="clinic_id")} AS clinic_id,
+       {_WHOLE_ID_SQL.format(c="practice_id")} AS practice_id, speciality
+FROM clinic_master
+WHERE speciality IS DISTINCT FROM 'Diabetes'
+"""
+
+CLINIC_MASTER_CONFLICTS_SQL = """
+SELECT clinic_id, COUNT(*) AS entries, COUNT(DISTINCT practice_id) AS practices,
+       COUNT(DISTINCT speciality) AS specialities
+FROM (""" + CLEAN_CLINIC_MASTER_SQL + """)
+WHERE clinic_id IS NOT NULL
+GROUP BY clinic_id
+HAVING COUNT(*) > 1
+"""
