@@ -2,7 +2,7 @@
 
 import pytest
 
-from tierflow.operators import insights, ledger, quality, revenue
+from tierflow.operators import insights, ledger, quality, revenue, speciality
 from tierflow.plans import queries as q
 
 from .helpers import as_multiset, duckdb_rows, spark_rows
@@ -27,6 +27,8 @@ CASES = {
     "clinic_master_conflicts": revenue.CLINIC_MASTER_CONFLICTS_SQL,
     "ledger_stats": quality.LEDGER_STATS_SQL,
     "customer_txn_sequence": insights.CUSTOMER_TXN_SEQUENCE_SQL,
+    "speciality_popularity": speciality.SPECIALITY_POPULARITY_SQL,
+    "doctor_primary_speciality": speciality.DOCTOR_PRIMARY_SPECIALITY_SQL,
 }
 
 

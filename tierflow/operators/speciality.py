@@ -98,3 +98,36 @@ def speciality_backfill(eligible: DataFrame, practice_spec: DataFrame) -> DataFr
     return joined.select("txn_id", "practice_id", "relation_id",
                          F.when(needs, F.col("_practice_spec")).otherwise(F.col("speciality"))
                          .alias("speciality"))
+
+
+# SQL statements of the speciality steps, for checking the operators on another engine; the
+# tables are visible under their names.
+HELD_SPECIALITIES_SQL = """
+SELECT DISTINCT ds.doctor_id, s.speciality
+FROM doctor_subspecialities ds
+JOIN subspecialities s ON s.subspeciality_id = ds.subspeciality_id
+WHERE ds.status = 'LIVE' AND s.status = 'LIVE' AND s.speciality_status = 'LIVE'
+  AND ds.doctor_id IN (SELECT doctor_id FROM doctors)
+"""
+
+SPECIALITY_POPULARITY_SQL = """
+SELECT speciality, COUNT(*) AS doctors,
+       ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, speciality) AS priority
+FROM (""" + HELD_SPECIALITIES_SQL + """)
+GROUP BY speciality
+"""
+
+DOCTOR_PRIMARY_SPECIALITY_SQL = """
+WITH held AS (""" + HELD_SPECIALITIES_SQL + """),
+pop AS (""" + SPECIALITY_POPULARITY_SQL + """),
+primary_spec AS (
+  SELECT h.doctor_id, arg_min(h.speciality, p.priority) AS speciality
+  FROM held h JOIN pop p ON p.speciality = h.speciality
+  GROUP BY h.doctor_id
+),
+keywords AS (
+  SELECT DISTINCT speciality, keyword FROM subspecialities WHERE keyword IS NOT NULL
+)
+SELECT DISTINCT ps.doctor_id, ps.speciality, COALESCE(k.keyword, ps.speciality) AS keyword
+FROM primary_spec ps LEFT JOIN keywords k ON k.speciality = ps.speciality
+"""
