@@ -29,6 +29,8 @@ CASES = {
     "customer_txn_sequence": insights.CUSTOMER_TXN_SEQUENCE_SQL,
     "speciality_popularity": speciality.SPECIALITY_POPULARITY_SQL,
     "doctor_primary_speciality": speciality.DOCTOR_PRIMARY_SPECIALITY_SQL,
+    "doctor_directory": speciality.DOCTOR_DIRECTORY_SQL,
+    "practice_speciality": speciality.PRACTICE_SPECIALITY_SQL,
 }
 
 

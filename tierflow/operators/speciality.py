@@ -131,3 +131,27 @@ keywords AS (
 SELECT DISTINCT ps.doctor_id, ps.speciality, COALESCE(k.keyword, ps.speciality) AS keyword
 FROM primary_spec ps LEFT JOIN keywords k ON k.speciality = ps.speciality
 """
+
+DOCTOR_DIRECTORY_SQL = """
+WITH primary_spec AS (""" + DOCTOR_PRIMARY_SPECIALITY_SQL + """)
+SELECT doctor_id, city, country_id, speciality
+FROM (
+  SELECT DISTINCT d.doctor_id, c.city, c.country_id, d.slug, p.keyword,
+         COALESCE(p.speciality, 'Others') AS speciality
+  FROM doctors d
+  JOIN cities c ON c.city_id = d.city_id
+  LEFT JOIN primary_spec p ON p.doctor_id = d.doctor_id
+  WHERE c.country_id IN (1, 8, 15)
+)
+"""
+
+PRACTICE_SPECIALITY_SQL = """
+WITH directory AS (""" + DOCTOR_DIRECTORY_SQL + """)
+SELECT r.practice_id,
+       CASE WHEN COUNT(DISTINCT d.speciality) > 1 THEN 'Others' ELSE MAX(d.speciality) END
+         AS speciality
+FROM relations r LEFT JOIN directory d ON d.doctor_id = r.doctor_id
+WHERE r.status = 'LIVE'
+GROUP BY r.practice_id
+HAVING COUNT(DISTINCT d.speciality) >= 1
+"""
