@@ -31,6 +31,7 @@ CASES = {
     "doctor_primary_speciality": speciality.DOCTOR_PRIMARY_SPECIALITY_SQL,
     "doctor_directory": speciality.DOCTOR_DIRECTORY_SQL,
     "practice_speciality": speciality.PRACTICE_SPECIALITY_SQL,
+    "unmatched_clinic_payments": revenue.UNMATCHED_CLINIC_PAYMENTS_SQL,
 }
 
 

@@ -217,3 +217,12 @@ WHERE clinic_id IS NOT NULL
 GROUP BY clinic_id
 HAVING COUNT(*) > 1
 """
+
+UNMATCHED_CLINIC_PAYMENTS_SQL = """
+WITH daily AS (""" + PAYMENT_DAILY_REVENUE_SQL + """),
+master AS (""" + CLEAN_CLINIC_MASTER_SQL + """)
+SELECT clinic_id, COUNT(*) AS days, CAST(SUM(amount) AS DOUBLE) AS amount
+FROM daily
+WHERE NOT EXISTS (SELECT 1 FROM master m WHERE m.clinic_id = daily.clinic_id)
+GROUP BY clinic_id
+"""
