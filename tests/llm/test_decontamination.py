@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from tests.llm.odd_rows import no_documents, odd_documents
 from tierflow.llm import decontamination as dc
 
@@ -45,13 +47,12 @@ def test_leaks_match_comparison_of_all_pairs(spark):
 def test_search_returns_every_part_above_the_threshold():
     texts, items = tables()
     index = dc.Index([(n, *dc.item_words(t)) for n, t in items.items()])
-    for text in list(texts.values())[:120]:
-        terms = sorted({index.terms[w] for w in dc.WORD.findall(text.lower())[:64] if w in index.terms})
-        scores = {}
-        for t in terms:
-            for part, weight in zip(*map(list, index.postings[t])):
-                scores[part] = scores.get(part, 0) + weight
-        assert index.search(terms, 0.3) == {index.owner[p] for p, s in scores.items() if s >= 0.3 - 1e-9}
+    for text in texts.values():
+        ids = np.array([index.terms.get(w, -1) for w in dc.WORD.findall(text.lower())], np.int64)
+        for least in (0.4, 0.6):
+            want = {index.owner[p] for start in range(0, max(1, len(ids) - 32), 32) for p, weights in enumerate(index.weights)
+                    if sum(weights.get(t, 0) for t in set(ids[start:start + 64].tolist())) >= least}
+            assert index.search(ids, least) == want
 
 
 def test_odd_rows(spark):

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
@@ -17,11 +16,14 @@ from .shared import text_slices
 
 WORD = re.compile(r"\w+")
 PART_WORDS = 32
-PASSAGE_WORDS = 64
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
-SCORE = 0.5
-BLOCK_PARTS = 32
+SCORE = 0.6
+BLOCK_PARTS = 8
+#: The most that the common terms of any part may weigh together.
+COMMON = 0.35
+#: Sums kept at a time while a document is searched.
+SUMS = 2_000_000
 #: Bytes of item texts searched for in one pass over the documents.
 INDEX_BYTES = 16_000_000
 K1, B = 1.2, 0.75
@@ -40,23 +42,21 @@ def shingles(words: list[str], size: int = SHINGLE_WORDS) -> set[tuple[str, ...]
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@dataclass
 class Index:
-    """An inverted index of the items' parts of at most 32 words, blocks of parts by item.
+    """An inverted index of the items' parts of at most 32 words, in blocks of parts.
 
     A posting's weight is the term's share of the BM25 score that the part gives itself, so a
-    passage with the whole part scores 1 and one threshold serves parts of every length.
+    passage with the whole part scores 1 and one threshold serves parts of every length.  Terms that
+    most parts have count as common, as long as no part gets more than COMMON from them together.
+    For the other terms the index has the highest weight in each block.
     """
-    items: list[tuple[int, list[str], list[str]]]
-    terms: dict[str, int] = field(default_factory=dict)
-    owner: list[int] = field(default_factory=list)  # item of each part
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    most: np.ndarray = field(default_factory=lambda: np.zeros(1))  # highest weight of each term
-    block_most: list[dict[int, float]] = field(default_factory=list)  # the same in each block of parts
-
-    def __post_init__(self) -> None:
+
+    def __init__(self, items: list[tuple[int | None, list[str], list[str]]]):
+        self.items = items
+        self.terms: dict[str, int] = {}
+        self.owner: list[int] = []  # the item of each part
         parts: list[Counter] = []
-        for n, (_, question, answer) in enumerate(self.items):
+        for n, (_, question, answer) in enumerate(items):
             words = question + answer
             count = -(-len(words) // PART_WORDS)
             for k in range(count):
@@ -64,66 +64,69 @@ class Index:
                 self.owner.append(n)
         found = Counter(term for part in parts for term in part)
         mean = sum(p.total() for p in parts) / max(1, len(parts))
-        lists: dict[int, list[tuple[int, float]]] = defaultdict(list)
+        self.weights: list[dict[int, float]] = []  # of the terms of each part
+        lists: list[list[int]] = []
         for at, part in enumerate(parts):
             scores = {t: np.log(1 + (len(parts) - found[t] + 0.5) / (found[t] + 0.5)) * c * (K1 + 1)
                       / (c + K1 * (1 - B + B * part.total() / mean)) for t, c in part.items()}
             own = sum(scores.values())
-            for term, score in scores.items():
-                lists[self.terms.setdefault(term, len(self.terms))].append((at, score / own))
-        self.postings = [(np.array([p for p, _ in lists[t]]), np.array([w for _, w in lists[t]]))
-                         for t in range(len(self.terms))]
-        self.most = np.array([w.max() for _, w in self.postings] + [0.0])  # the last one: no term
-        for parts_of, weights in self.postings:
-            block: dict[int, float] = {}
-            for b, w in zip((parts_of // BLOCK_PARTS).tolist(), weights.tolist()):
-                block[b] = max(w, block.get(b, 0.0))
-            self.block_most.append(block)
-
-    def search(self, terms: list[int], least: float) -> set[int]:
-        """Items with a part that scores at least ``least`` for a passage with these distinct terms.
-
-        Terms are taken from the rarest on.  Once those left can't reach the threshold on their own,
-        no new block can hold a hit; blocks whose own highest weights don't add up to the threshold
-        are passed over, and only the others' postings are scored.
+            self.weights.append({self.terms.setdefault(t, len(self.terms)): s / own for t, s in scores.items()})
+            lists += [[] for _ in range(len(self.terms) - len(lists))]
+            for term in self.weights[-1]:
+                lists[term].append(at)
+        common = [0.0] * len(parts)
+        blocks, most, ends = [], [], [0]
+        for term in sorted(range(len(lists)), key=lambda t: -len(lists[t])):
+            if all(common[p] + self.weights[p][term] <= COMMON for p in lists[term]):
+                for p in lists[term]:
+                    common[p] += self.weights[p][term]
+                lists[term] = []
+        for term, own in enumerate(lists):
+            highest: dict[int, float] = {}
+            for p in own:
+                highest[p // BLOCK_PARTS] = max(self.weights[p][term], highest.get(p // BLOCK_PARTS, 0.0))
+            blocks += highest
+            most += highest.values()
+            ends.append(len(blocks))
+        self.blocks, self.most = np.array(blocks, np.int64), np.array(most, float)
+        self.first = np.array([*ends[:-1], len(blocks)], np.int64)  # the last one: words that no part has
+        self.counts = np.array([*np.diff(ends), 0], np.int64)
+        self.n_blocks = -(-len(parts) // BLOCK_PARTS)
+
+    def search(self, ids: np.ndarray, least: float) -> set[int]:
+        """Items with a part that scores at least ``least`` for one of the passages of a document.
+
+        ``ids`` has the term of each word, or -1.  A passage begins every 32 words and has 64.  For
+        all passages at once the highest weights of its less common terms are added up by block.
+        Blocks that can't reach the threshold, even with all that common terms may add, are passed
+        over; the parts of the others are scored in full.
         """
-        terms = sorted(terms, key=lambda t: -self.most[t])
-        left = float(self.most[terms].sum())
-        blocks: set[int] = set()
-        for t in terms:
-            if left < least:
-                break
-            blocks.update(self.block_most[t])
-            left -= self.most[t]
         hits: set[int] = set()
-        for block in blocks:
-            if sum(self.block_most[t].get(block, 0.0) for t in terms) < least:
+        halves = max(1, -(-len(ids) // PART_WORDS) - 1)
+        step = max(1, SUMS // max(1, self.n_blocks))
+        for low in range(0, halves, step):
+            high = min(low + step, halves) + 1
+            terms = ids[low * PART_WORDS:high * PART_WORDS]
+            counts = self.counts[terms]
+            total = int(counts.sum())
+            if not total:
                 continue
-            scores = np.zeros(BLOCK_PARTS)
-            for t in terms:
-                if block in self.block_most[t]:
-                    parts, weights = self.postings[t]
-                    a, b = np.searchsorted(parts, [block * BLOCK_PARTS, (block + 1) * BLOCK_PARTS])
-                    scores[parts[a:b] - block * BLOCK_PARTS] += weights[a:b]
-            hits.update(self.owner[block * BLOCK_PARTS + p] for p in np.flatnonzero(scores >= least - 1e-9).tolist())
+            flat = np.arange(total) + np.repeat(self.first[terms] - np.cumsum(counts) + counts, counts)
+            half = np.repeat(np.arange(len(terms)) // PART_WORDS, counts)
+            sums = np.bincount(half * self.n_blocks + self.blocks[flat], self.most[flat], (high - low) * self.n_blocks)
+            sums = sums.reshape(-1, self.n_blocks)
+            for passage, block in np.argwhere(sums[:-1] + sums[1:] >= least - COMMON - 1e-9).tolist():
+                have = set(terms[passage * PART_WORDS:(passage + 2) * PART_WORDS].tolist())
+                for part in range(block * BLOCK_PARTS, min((block + 1) * BLOCK_PARTS, len(self.owner))):
+                    weights = self.weights[part]
+                    if self.owner[part] not in hits and sum(map(weights.__getitem__, have & weights.keys())) >= least - 1e-9:
+                        hits.add(self.owner[part])
         return hits
 
     def matches(self, text: str, overlap: float, score: float) -> list[tuple[int, float, float]]:
         """(item_id, question overlap, answer overlap) of the items that ``text`` holds."""
         words = WORD.findall(text.lower())
-        if not words:
-            return []
-        ids = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
-        step = PASSAGE_WORDS - PART_WORDS
-        sums = np.concatenate([[0.0], np.cumsum(self.most[ids])])
-        starts = np.arange(0, max(1, len(words) - PART_WORDS), step)
-        bound = sums[np.minimum(starts + PASSAGE_WORDS, len(words))] - sums[starts]
-        found: set[int] = set()
-        for start in starts[bound >= score].tolist():
-            terms = set(ids[start:start + PASSAGE_WORDS].tolist())
-            terms.discard(-1)
-            if sum(self.most[list(terms)]) >= score:
-                found |= self.search(list(terms), score)
+        found = self.search(np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words)), score)
         return self._verify(words, found, overlap) if found else []
 
     def _verify(self, words: list[str], found: set[int], overlap: float) -> list[tuple[int, float, float]]:

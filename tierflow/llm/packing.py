@@ -123,9 +123,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW,
             parts.clear()
 
         for part in text_slices(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
-                ids += end
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+                ids = encoder.encode(text or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = doc_id, start, ids[4 * start:4 * (start + window)], total

@@ -3,77 +3,87 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 SPACE = r" \t\n\r\x0b\x0c"
-LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: White space that is not in SPACE and that tokenizers may treat like it.
-RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -​    　﻿]")
-WORDS_KEPT = 600_000
+RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+#: Words with the white space before them, as byte-level tokenizers divide it.
+SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORDS_KEPT = 1_200_000
+
+
+class Known(dict):
+    """What ``find`` returns for each word, as bytes of unsigned 32-bit integers.
+
+    If ``joins``, a word of letters with a full stop or comma after it is put together from both.
+    Of ``most`` words the later half is forgotten: common words come early.
+    """
+
+    def __init__(self, find: Callable[[str], list[int]], most: int, joins: bool):
+        super().__init__()
+        self.find, self.most, self.joins = find, most, joins
+
+    def __missing__(self, word: str) -> bytes:
+        if self.joins and word[-1] in ".," and word[:-1].lstrip(" ").isalpha():
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = array("I", self.find(word)).tobytes()
+        if len(self) >= self.most:
+            for late in list(islice(reversed(self), self.most // 2)):
+                del self[late]
+        self[word] = found
+        return found
 
 
 class WordTokens:
     """Encodes texts with a `tokenizers` file.
 
-    Byte-level and word-level BPE never merge across a space between words, nor between a letter
-    and a full stop or comma that ends a word.  Texts are cut there, each distinct piece is encoded
-    once and its ids are reused.  The result equals encoding the whole text.  Texts with white
-    space other than SPACE are encoded whole.  Strings of special tokens count as ordinary text.
+    Byte-level and word-level BPE never merge across the white space between words, nor between a
+    letter and a full stop or comma.  Texts are cut there and each distinct word is encoded once.
+    The result equals encoding the whole text.  Texts with white space other than SPACE are encoded
+    whole.  Strings of special tokens count as ordinary text.
     """
 
     def __init__(self, definition: str, words_kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words_kept = words_kept
-        plain, any_word = rf"[{LETTER}]+(?=[.,](?:[{SPACE}]|\Z))", f"[^{SPACE}]+"
-        # A byte-level tokenizer keeps white space, the last space before a word as part of it.
-        keeps_space = len(self.tokenizer.encode("a  a", add_special_tokens=False).ids) > 2
-        self.pieces = re.compile(f" ?{plain}| ?{any_word}|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-                                 if keeps_space else f"{plain}|{any_word}")
-        self.ids: dict[str, bytes] = {}
-        self.starts: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [None if _rare(t) else self.pieces.findall(t) for t in texts]
-        new = set(chain.from_iterable(c for c in cut if c)).difference(self.ids)
-        if len(self.ids) + len(new) > self.words_kept:
-            self.ids.clear()
-            new = set(chain.from_iterable(c for c in cut if c))
-        new = list(new)
-        for piece, done in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[piece] = np.array(done.ids, "<u4").tobytes()
-        known = self.ids.__getitem__
-        return [self._whole(t)[0] if c is None else b"".join(map(known, c)) for t, c in zip(texts, cut)]
+        self.keeps_space = len(self._encode("a  a").ids) > 2
+        self.lowers_case = self._encode("AN É").ids == self._encode("an é").ids
+        self.ids = Known(lambda word: self._encode(word).ids, words_kept, True)
+        self.starts = Known(lambda word: [s for s, _ in self._encode(word).offsets], words_kept, False)
+
+    def _encode(self, text: str):
+        return self.tokenizer.encode(text, add_special_tokens=False)
+
+    def _words(self, text: str) -> list[str]:
+        if self.keeps_space:
+            return SPACED_WORDS.findall(text)
+        # The form of a capital sigma depends on its place in the word in Python alone.
+        return (text.lower() if self.lowers_case and "Σ" not in text else text).split()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if RARE_SPACE.search(text):
+            return np.array(self._encode(text).ids, "<u4").tobytes()
+        return b"".join(map(self.ids.__getitem__, self._words(text)))
 
     def token_starts(self, text: str) -> np.ndarray:
         """The position of the first character of each token, in code points."""
-        cut = [] if _rare(text) else self.pieces.findall(text)
-        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        if sizes.sum() != len(text):  # white space is dropped, or can't be cut
-            return self._whole(text)[1]
-        new = list(set(cut).difference(self.starts))
-        if len(self.starts) + len(new) > self.words_kept:
-            self.starts.clear()
-            new = list(set(cut))
-        for piece, done in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.starts[piece] = np.array([s for s, _ in done.offsets], "<u4").tobytes()
-        found = list(map(self.starts.__getitem__, cut))
+        if not self.keeps_space or RARE_SPACE.search(text):
+            return np.array([s for s, _ in self._encode(text).offsets], np.int64)
+        words = self._words(text)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        found = list(map(self.starts.__getitem__, words))
         counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.repeat(np.cumsum(sizes) - sizes, counts) + np.frombuffer(b"".join(found), "<u4")
 
-    def _whole(self, text: str) -> tuple[bytes, np.ndarray]:
-        done = self.tokenizer.encode(text, add_special_tokens=False)
-        return np.array(done.ids, "<u4").tobytes(), np.array([s for s, _ in done.offsets], np.int64)
-
-
-def _rare(text: str) -> bool:
-    return RARE_SPACE.search(text) is not None
-
 
 @lru_cache(maxsize=2)
 def word_tokens(definition: str) -> WordTokens:

@@ -140,8 +140,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder, doc_ids, doc_ends, ids, total = word_tokens(definition), [], [], [], 0
         for part in text_slices(batches):
             doc_ids += part.column("doc_id").to_pylist()
-            for done in encoder.encode([t or "" for t in part.column("text").to_pylist()]):
-                ids.append(np.frombuffer(done + end, "<u4").astype(np.uint32 if levels > 16 else np.uint16))
+            for text in part.column("text").to_pylist():
+                ids.append(np.frombuffer(encoder.encode(text or "") + end, "<u4").astype(np.uint32 if levels > 16 else np.uint16))
                 total += len(ids[-1])
                 doc_ends.append(total)
         if doc_ids:
