@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import free_name, text_slices
+from .shared import free_name, keep, text_slices
 
 AVERAGE_LINES = 2
 LEAST_LINES = 2
@@ -87,7 +87,8 @@ def drop_repeated_chunks(docs: DataFrame, average: int = AVERAGE_LINES) -> DataF
     text.  Null texts stay null.  Rows without a doc_id lose only what they repeat themselves, and
     rows with the same doc_id are not compared with each other.
     """
-    repeated = repeated_chunks(docs, average)
+    # Stored first, so that Spark can split a chunk that very many documents have in the join below.
+    repeated = keep(repeated_chunks(docs, average), "repeated")
     key, hashes = free_name(docs, "from_doc"), free_name(docs, "hashes")
     gone = (_each(docs, average, False).join(repeated, "hash").where("doc_id <> kept_in")
             .groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("hash").alias(hashes)))
