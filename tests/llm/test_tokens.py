@@ -2,7 +2,6 @@
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -105,7 +104,7 @@ def test_token_files_return_every_document_in_order(spark, tmp_path):
     docs = odd_documents(spark, [(50 - i, f"text number {i}, the end") for i in range(30)])
     files, whole = str(tmp_path / "files"), tokenizer(FILES[0])
     wavelet.write_shards(docs, files, path(FILES[0]), 0, shard_bytes=100_000)
-    rows = sorted(wavelet.read_documents(spark, files).collect(), key=lambda r: r.start)
+    rows = sorted(wavelet.with_starts(wavelet.read_documents(spark, files), files).collect(), key=lambda r: r.start)
     want = [(r.doc_id, [*whole.encode(r.text or "", add_special_tokens=False).ids, 0])
             for r in sorted(docs.collect(), key=lambda r: (r.doc_id or 0, r.text or ""))]
     assert [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in rows] == want
@@ -114,7 +113,6 @@ def test_token_files_return_every_document_in_order(spark, tmp_path):
     assert wavelet.count_token(spark, files, token).first().n == sum(ids.count(token) for _, ids in want)
     places = {(r.doc_id, r.position) for r in wavelet.find_token(spark, files, token).collect()}
     assert places == {(i, k) for i, ids in want for k, t in enumerate(ids) if t == token}
-    assert zlib.crc32(rows[0].ids) == wavelet.crc32_of(rows[0].ids)
     wavelet.write_shards(no_documents(spark), str(tmp_path / "none"), path(FILES[0]), 0)
     assert wavelet.read_documents(spark, str(tmp_path / "none")).count() == 0
 

@@ -61,8 +61,9 @@ def token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -
     """All documents as read back from their token-id files: first id, number of ids, checksum."""
     path = run_dir(spark, "token-files")
     wavelet.write_shards(read(spark, root, "documents"), path, tokenizer_file(BYTE_TOKENIZER, tokenizers), BYTE_END)
-    return wavelet.read_documents(spark, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    docs = wavelet.read_documents(spark, path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), "shard", "inner")
+    return wavelet.with_starts(docs, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def repeated_paragraphs(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,12 @@ SPACE = r" \t\n\r\x0b\x0c"
 RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 #: Words with the white space before them, as byte-level tokenizers divide it.
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-WORDS_KEPT = 1_200_000
+#: Words that normalizers leave as they are but for their case, and that no pattern splits.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Byte-level BPE writes these bytes as the characters from 256 on, in their order.
+HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(HIDDEN_BYTES)}
+WORDS_KEPT = 800_000
 
 
 class Known(dict):
@@ -56,12 +61,23 @@ class WordTokens:
         self.tokenizer.encode_special_tokens = True
         self.keeps_space = len(self._encode("a  a").ids) > 2
         self.lowers_case = self._encode("AN É").ids == self._encode("an é").ids
-        self.ids = Known(lambda word: self._encode(word).ids, words_kept, True)
+        self.model = self.tokenizer.model
+        tried = ["étude", "Table"] + [" Thé"] * self.keeps_space
+        self.direct = all(self._merge(word) == self._encode(word).ids for word in tried)
+        self.ids = Known(self._word, words_kept, True)
         self.starts = Known(lambda word: [s for s, _ in self._encode(word).offsets], words_kept, False)
 
     def _encode(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
+    def _merge(self, word: str) -> list[int]:
+        """The ids of a plain word straight from the BPE model."""
+        word = word.lower() if self.lowers_case else word
+        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARS))]
+
+    def _word(self, word: str) -> list[int]:
+        return self._merge(word) if self.direct and PLAIN_WORD.fullmatch(word) else self._encode(word).ids
+
     def _words(self, text: str) -> list[str]:
         if self.keeps_space:
             return SPACED_WORDS.findall(text)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -176,26 +175,31 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def read_documents(spark, path: str) -> DataFrame:
-    """The documents of the files under ``path``: doc_id, start (ids of all documents before it),
-    ids (little-endian unsigned 32-bit, with the end id)."""
+    """The documents of the files under ``path``: doc_id, ids (little-endian unsigned 32-bit, with the
+    end id), and shard and inner (ids of the shard before them), from which ``with_starts`` gives
+    their place in the whole corpus."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            ids = _matrix(row).decode()
-            ends = row["doc_ends"]
+            ids, ends = _matrix(row).decode(), row["doc_ends"]
             starts = [0, *ends[:-1]]
             for k in range(0, len(ends), 1000):
+                part = slice(k, k + 1000)
+                cut = [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[part], ends[part])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["shard"]] * len(ends[k:k + 1000]), pa.int64()),
-                     pa.array(row["doc_ids"][k:k + 1000], pa.int64()), pa.array(starts[k:k + 1000], pa.int64()),
-                     pa.array([ids[a:b].astype("<u4").tobytes() for a, b in
-                               zip(starts[k:k + 1000], ends[k:k + 1000])], pa.binary())],
-                    ["shard", "doc_id", "inner", "ids"])
+                    [pa.array(row["doc_ids"][part], pa.int64()), pa.array(cut, pa.binary()),
+                     pa.array([row["shard"]] * len(cut), pa.int64()), pa.array(starts[part], pa.int64())],
+                    ["doc_id", "ids", "shard", "inner"])
 
-    shards = _shards(spark, path)
+    return _shards(spark, path).mapInArrow(decode, "doc_id long, ids binary, shard long, inner long")
+
+
+def with_starts(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with start, the number of ids of all documents before, in place of shard and inner.
+    Drop or sum up ids first: rows are joined with their shards."""
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    return (shards.mapInArrow(decode, "shard long, doc_id long, inner long, ids binary").join(bases, "shard")
-            .select("doc_id", (F.col("base") + F.col("inner")).alias("start"), "ids"))
+    bases = _shards(docs.sparkSession, path).select(
+        "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
+    return docs.join(bases, "shard").withColumn("start", F.col("base") + F.col("inner")).drop("shard", "base", "inner")
 
 
 def find_token(spark, path: str, token: int) -> DataFrame:
@@ -219,8 +223,3 @@ def count_token(spark, path: str, token: int) -> DataFrame:
         yield pa.RecordBatch.from_pydict({"n": pa.array([_matrix(r).count(token) for r in _rows(batches)], pa.int64())})
 
     return _shards(spark, path).mapInArrow(count, "n long").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
-
-
-def crc32_of(ids: bytes) -> int:
-    """The unsigned checksum that readers compare documents by."""
-    return zlib.crc32(ids)
