@@ -20,6 +20,8 @@ MONEY = T.DecimalType(30, 12)
 COMPARE_SCALE = 6
 
 _PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_WHOLE_NUMBER = r"^([+-]?[0-9]+)(?:\.0*)?$"
+_EXPONENT = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+]?[0-9]+$"
 _BILL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
@@ -35,19 +37,28 @@ def as_double(c) -> Column:
     return _col(c).cast("double")
 
 
+def trim_space(c) -> Column:
+    """Text without the white space around it, tabs and line breaks included."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def try_parse_number(c) -> Column:
     """Plain decimal text (optional sign, digits, optional point) to MONEY; else null.
 
     Surrounding white space is ignored; '1,130', 'n/a', '' and 'TBD' give null.
     """
-    text = F.trim(_col(c))
+    text = trim_space(c)
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
 
 
 def normalize_key(c) -> Column:
     """Text, integer or float ids to bigint: '123', ' 123.0 ' and 123 agree; '12.5', 'NA' -> null."""
-    number = F.trim(_col(c).cast("string")).try_cast("decimal(38,10)")
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    text = trim_space(_col(c).cast("string"))
+    whole = F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    # Floating-point columns write large numbers with an exponent.
+    return F.when(text.rlike(_WHOLE_NUMBER), whole).when(
+        text.rlike(_EXPONENT), F.when(text.try_cast("decimal(38,10)") == F.floor(text.try_cast("decimal(38,10)")),
+                                      text.try_cast("decimal(38,10)").try_cast("bigint")))
 
 
 def parse_bill_date(c) -> Column:

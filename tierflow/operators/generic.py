@@ -58,7 +58,8 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     b = df.withColumn("_bucket", bucket)
-    numbered = b.withColumn(
+    # Rows may arrive laid out by the keys alone, which Spark would take as good enough.
+    numbered = b.repartition(*keys, "_bucket").withColumn(
         "_pos", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

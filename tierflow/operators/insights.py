@@ -163,24 +163,14 @@ def monthly_revenue_reconciliation(billed_revenue: DataFrame, clinic_revenue: Da
         *[as_money(F.coalesce(F.sum(n), zero)).alias(n) for n in names])
 
 
-def _distinct_estimate(col: str) -> Column:
-    return F.approx_count_distinct(col, rsd=0.01)
+def approx_distinct(df: DataFrame, keys: list[str], col: str, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct non-null ``col`` per ``keys`` group, in one pass with a theta sketch.
 
-
-def approx_distinct(df: DataFrame, keys: list[str], col: str, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct non-null ``col`` per ``keys`` group by HyperLogLog++ (about 1% error),
-    with groups estimated below ``exact_below`` recounted exactly.
-
-    The recount touches only the rows of small groups (a semi-join against their keys), where a
-    distinct count is cheap; large groups keep their one-pass estimate.
+    A sketch counts exactly up to 2 ** ``log_entries`` values (16,384); beyond that its expected
+    error is about 0.8 %.
     """
-    estimates = df.groupBy(*keys).agg(_distinct_estimate(col).alias("_estimate"))
-    small = estimates.filter(F.col("_estimate") < exact_below).select(*keys)
-    exact = (df.join(small, [df[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-             .groupBy(*keys).agg(F.count_distinct(col).alias("_exact")))
-    return (estimates.join(exact, [estimates[k].eqNullSafe(exact[k]) for k in keys], "left")
-            .select(*[estimates[k] for k in keys],
-                    F.coalesce("_exact", "_estimate").cast("bigint").alias("estimate")))
+    sketch = F.theta_sketch_agg(col, log_entries)
+    return df.groupBy(*keys).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("estimate"))
 
 
 def approx_share_quantiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:

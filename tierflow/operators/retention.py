@@ -115,3 +115,24 @@ def current_dashboard(summary: DataFrame) -> DataFrame:
     gm = F.when(F.col("monetised_txns") == 0, F.lit(0).cast("bigint")).otherwise(F.col("gm"))
     return (summary.withColumn("_latest", latest).filter(F.col("month") == F.col("_latest"))
             .withColumn("gm", gm).select(*DASHBOARD_COLUMNS))
+
+
+def dashboard_history(summary: DataFrame) -> DataFrame:
+    """The summary of every target month beside the change from the month before it.
+
+    A month has a row for each tier and status that it or the month before has; what is missing
+    counts as zero.  Changes are null in the first month.  The summary holds at most 16 rows per
+    target month, so the list of months fits a window over a small frame.
+    """
+    months = summary.select("month").distinct().withColumn("_next", F.lead("month").over(Window.orderBy("month")))
+    values = ["customers", "txns", "monetised_txns", "gm"]
+    now = summary.select("month", "tier", "status", *values,
+                         *[F.lit(0).cast("bigint").alias(f"_{c}") for c in ("customers", "gm")])
+    earlier = summary.join(months, "month").where(F.col("_next").isNotNull()).select(
+        F.col("_next").alias("month"), "tier", "status", *[F.lit(0).cast("bigint").alias(c) for c in values],
+        F.col("customers").alias("_customers"), F.col("gm").alias("_gm"))
+    sums = now.unionByName(earlier).groupBy("month", "tier", "status").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in (*values, "_customers", "_gm")])
+    first = F.col("month") == F.min("month").over(Window.partitionBy())
+    return sums.select("month", "tier", "status", *values,
+                       *[F.when(~first, F.col(c) - F.col(f"_{c}")).alias(f"{c}_change") for c in ("customers", "gm")])

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import BILL_COMPONENTS, DEFAULT, ReportParams
-from ..functions import as_money, month_start, normalize_key, parse_bill_date
-from .generic import drop_listed, repair_header, surrogate_id
+from ..functions import as_money, month_start, normalize_key, parse_bill_date, trim_space
+from .generic import drop_listed, keyed_lookup, repair_header, surrogate_id
 
 BILL_DATE_TEXTS = ("ipd_date", "opd_date", "diag_date", "pharma_date", "original_opd_date",
                    "original_ipd_date", "original_diag_date", "refund_date")
@@ -69,7 +69,7 @@ def bills_quarantine(bills: DataFrame, params: ReportParams = DEFAULT) -> DataFr
     """Billing rows held back with a reason: 'blocked' prospects, else 'bad_date' when a date text
     is present and not blank but does not parse.  Repeated rows are reported repeatedly."""
     blocked = F.coalesce(F.col("prospect_id").isin(list(params.blocklist)), F.lit(False))
-    bad = [F.col(c).isNotNull() & (F.trim(F.col(c)) != "") & parse_bill_date(c).isNull()
+    bad = [F.col(c).isNotNull() & (trim_space(c) != "") & parse_bill_date(c).isNull()
            for c in BILL_DATE_TEXTS]
     any_bad = reduce(lambda a, b: a | b, bad)
     reason = F.when(blocked, F.lit("blocked")).when(any_bad, F.lit("bad_date"))
@@ -104,6 +104,18 @@ def billed_monthly_revenue(lines: DataFrame) -> DataFrame:
             .agg(as_money(F.sum("amount")).alias("revenue")))
 
 
+def refund_rate_by_practice(lines: DataFrame) -> DataFrame:
+    """Billed and refunded amounts per practice and month, and refunded / billed (null where nothing
+    was billed).  Refunds count in the month of the refund, so a rate can exceed 1."""
+    refund = F.col("line_type") == "refund"
+    zero = F.lit(0)
+    sums = lines.groupBy("practice_id", month_start("bill_date").alias("month")).agg(
+        as_money(F.coalesce(F.sum(F.when(~refund, F.col("amount"))), zero)).alias("billed"),
+        as_money(F.coalesce(-F.sum(F.when(refund, F.col("amount"))), zero)).alias("refunded"))
+    rate = F.when(F.col("billed") != 0, F.col("refunded").cast("double") / F.col("billed").cast("double"))
+    return sums.withColumn("refund_rate", rate)
+
+
 def _marketplace(appointments: DataFrame, params: ReportParams) -> DataFrame:
     return appointments.filter(F.col("source") == params.marketplace_source).select("appointment_id")
 
@@ -165,7 +177,7 @@ def clinic_master_conflicts(master: DataFrame) -> DataFrame:
 def appointment_source_mix(payments: DataFrame, appointments: DataFrame) -> DataFrame:
     """Payments by the booking source of their appointment (null when unknown)."""
     sources = appointments.select("appointment_id", "source")
-    return (payments.join(sources, "appointment_id", "left")
+    return (keyed_lookup(payments, sources, F.lit(True), ["appointment_id"], "payment_id")
             .groupBy("source")
             .agg(F.count(F.lit(1)).alias("payments"), as_money(F.sum("amount")).alias("amount"),
                  F.count(F.when(F.col("is_cancelled") == 1, 1)).alias("cancelled")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,14 @@ def customer_monthly_metrics(contribution: DataFrame) -> DataFrame:
             .agg(as_money(F.coalesce(F.sum("contribution"), F.lit(0))).alias("contribution"),
                  F.count(F.lit(1)).alias("txns"),
                  F.coalesce(F.sum("is_monetised"), F.lit(0)).cast("bigint").alias("monetised_txns"),
-                 F.max(F.struct("event_ts", "txn_id")).alias("last_txn")))
+                 F.max(_moment()).alias("last_txn")))
+
+
+def _moment():
+    """Event time and txn_id as one number that orders like the pair.  A maximum of numbers is kept
+    in a hash table, one of structs needs the whole ledger sorted."""
+    micros = F.unix_micros(F.col("event_ts").cast("timestamp")).cast("decimal(18,0)")
+    return (micros * F.lit(Decimal(10**19)) + F.col("txn_id")).cast("decimal(38,0)")
 
 
 def customer_rolling_metrics(monthly: DataFrame, params: ReportParams = DEFAULT,

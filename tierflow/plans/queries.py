@@ -9,276 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .report import Report
+from .report import VIEWS, Report
 
 # Steps that read the contribution ledger in several branches (windows, snapshots, earlier
 # activity, latest tiers).  Their plans cut the eligible and contribution ledgers once with a
 # reliable checkpoint instead of recomputing bill cleaning and allocation in every branch.
 REUSING_LEDGER = frozenset({
-    "trailing_snapshots", "retention_status", "tier_summary", "current_dashboard",
+    "trailing_snapshots", "retention_status", "tier_summary", "dashboard_history", "current_dashboard",
     "calendar_tier_dashboard", "approx_tier_customers_by_month", "city_tier_distribution",
 })
 
 
-def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return Report(spark, root, cut=name in REUSING_LEDGER).view(name)
+def _step(name: str):
+    def step(spark: SparkSession, root: str) -> DataFrame:
+        return Report(spark, root, cut=name in REUSING_LEDGER).view(name)
 
+    step.__name__ = step.__qualname__ = name
+    step.__doc__ = f"The published frame of the step {name} over the tables under ``root``."
+    return step
 
-def clean_clinic_master(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "clean_clinic_master")
 
-
-def clinic_master_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "clinic_master_conflicts")
-
-
-def clean_bills(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "clean_bills")
-
-
-def bills_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "bills_quarantine")
-
-
-def bill_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "bill_lines")
-
-
-def billed_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "billed_monthly_revenue")
-
-
-def payment_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "payment_daily_revenue")
-
-
-def invoice_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "invoice_daily_revenue")
-
-
-def clinic_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "clinic_monthly_revenue")
-
-
-def unmatched_clinic_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "unmatched_clinic_payments")
-
-
-def appointment_source_mix(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "appointment_source_mix")
-
-
-def corporate_only_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "corporate_only_customers")
-
-
-def eligible_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "eligible_transactions")
-
-
-def program_routes(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "program_routes")
-
-
-def clinic_txn_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "clinic_txn_counts")
-
-
-def billed_txn_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "billed_txn_counts")
-
-
-def clinic_allocation_rates(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "clinic_allocation_rates")
-
-
-def billed_allocation_rates(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "billed_allocation_rates")
-
-
-def allocated_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "allocated_ledger")
-
-
-def unallocated_clinic_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "unallocated_clinic_revenue")
-
-
-def practice_relation_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "practice_relation_coverage")
-
-
-def relation_live_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "relation_live_duplicates")
-
-
-def unit_cost_parse(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "unit_cost_parse")
-
-
-def contribution_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "contribution_ledger")
-
-
-def unit_cost_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "unit_cost_coverage")
-
-
-def mean_share_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "mean_share_by_type")
-
-
-def mean_share_by_program(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "mean_share_by_program")
-
-
-def monthly_revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "monthly_revenue_reconciliation")
-
-
-def transactions_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "transactions_quarantine")
-
-
-def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "duplicate_transaction_report")
-
-
-def placeholder_customer_detection(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "placeholder_customer_detection")
-
-
-def month_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "month_mismatch_report")
-
-
-def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "distinct_transactions")
-
-
-def ledger_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "ledger_stats")
-
-
-def latest_month_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "latest_month_rows")
-
-
-def acquisition_tags(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "acquisition_tags")
-
-
-def customer_txn_sequence(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "customer_txn_sequence")
-
-
-def channel_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "channel_acquisition_cost")
-
-
-def acquisition_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "acquisition_cohort_retention")
-
-
-def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "customer_lifetime_summary")
-
-
-def practice_monthly_contribution(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "practice_monthly_contribution")
-
-
-def speciality_monthly_gm(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "speciality_monthly_gm")
-
-
-def reactivated_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "reactivated_customers")
-
-
-def customer_monthly_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "customer_monthly_metrics")
-
-
-def customer_rolling_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "customer_rolling_metrics")
-
-
-def customer_calendar_rolling_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "customer_calendar_rolling_metrics")
-
-
-def customer_monthly_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "customer_monthly_tiers")
-
-
-def latest_customer_tier(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "latest_customer_tier")
-
-
-def tier_migration_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "tier_migration_matrix")
-
-
-def city_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "city_tier_distribution")
-
-
-def snapshot_windows(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "snapshot_windows")
-
-
-def trailing_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "trailing_snapshots")
-
-
-def retention_status(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "retention_status")
-
-
-def tier_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "tier_summary")
-
-
-def current_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "current_dashboard")
-
-
-def calendar_tier_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "calendar_tier_dashboard")
-
-
-def speciality_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "speciality_popularity")
-
-
-def doctor_primary_speciality(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "doctor_primary_speciality")
-
-
-def doctor_directory(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "doctor_directory")
-
-
-def practice_speciality(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "practice_speciality")
-
-
-def speciality_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "speciality_backfill")
-
-
-def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "approx_monthly_active_customers")
-
-
-def approx_share_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "approx_share_quantiles_by_type")
-
-
-def approx_distinct_patients_by_practice(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "approx_distinct_patients_by_practice")
-
-
-def approx_tier_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return _view(spark, root, "approx_tier_customers_by_month")
+globals().update({name: _step(name) for name in VIEWS})

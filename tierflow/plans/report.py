@@ -66,9 +66,14 @@ class Report:
     def lines(self) -> DataFrame:
         return revenue.bill_lines(self.bills)
 
+    @cached_property
+    def amounts(self) -> DataFrame:
+        """The bill lines without bill numbers, which no sum needs and which cost a pass."""
+        return revenue.bill_lines(revenue.parse_bills(revenue.bill_rows(self.tables.bills, self.params)))
+
     @cached_property
     def billed_revenue(self) -> DataFrame:
-        return revenue.billed_monthly_revenue(self.lines)
+        return revenue.billed_monthly_revenue(self.amounts)
 
     @cached_property
     def payment_daily(self) -> DataFrame:
@@ -193,6 +198,7 @@ VIEWS = {
     "bills_quarantine": lambda r: revenue.bills_quarantine(r.tables.bills, r.params),
     "bill_lines": lambda r: r.lines,
     "billed_monthly_revenue": lambda r: r.billed_revenue,
+    "refund_rate_by_practice": lambda r: revenue.refund_rate_by_practice(r.amounts),
     "payment_daily_revenue": lambda r: r.payment_daily,
     "invoice_daily_revenue": lambda r: r.invoice_daily,
     "clinic_monthly_revenue": lambda r: r.clinic_revenue,
@@ -258,6 +264,7 @@ VIEWS = {
     "trailing_snapshots": lambda r: r.snapshots(),
     "retention_status": lambda r: r.status(),
     "tier_summary": lambda r: r.summary(),
+    "dashboard_history": lambda r: retention.dashboard_history(r.summary()),
     "current_dashboard": lambda r: r.dashboard(),
     "calendar_tier_dashboard": lambda r: r.dashboard("calendar"),
     # specialities

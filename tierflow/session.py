@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -72,15 +71,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a DataFrame that several branches of a plan reuse.
 
-    Uses a reliable checkpoint in the shared folder, which survives the loss of executors;
-    without a shared folder the frame is persisted, which Spark recomputes from lineage when an
-    executor is lost.
+    Uses a reliable checkpoint in the shared folder, which survives the loss of executors.
+    Without a shared folder on a cluster this fails, as ``shared_dir`` does.
     """
     spark = df.sparkSession
-    try:
-        shared_dir(spark)
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(shared)
     return df.checkpoint(eager=True)

@@ -2,9 +2,10 @@
 
 All tables are Parquet folders on the cluster's shared file system.
 
-* ``merge_into`` upserts rows by key into a table partitioned by a hash bucket of the key.  Only
-  the buckets a batch touches are read and rewritten, so a batch costs what it touches, not the
-  size of the table.  Merging the same batch twice gives the same table.
+* ``replace_parts`` replaces parts of a table, such as months, by switching one manifest file.
+* ``merge_into`` upserts rows by key into a table divided by a hash bucket of the key.  Only the
+  buckets a batch touches are read and rewritten, so a batch costs what it touches, not the size of
+  the table.  Merging the same batch twice gives the same table.
 * ``append_batch`` stores one batch of raw rows under its batch id; storing a batch again
   replaces it, so a replayed batch is never counted twice.
 * ``publish`` replaces a small published table whole.  Each publication goes to a new folder and
@@ -14,17 +15,21 @@ All tables are Parquet folders on the cluster's shared file system.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import run_dir
 
 BUCKET = "key_bucket"
 BATCH = "batch_id"
 POINTER = "_CURRENT"
+MANIFEST = "_PARTS"
+PART = "stored_part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,7 +55,7 @@ def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path), path
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def unstage(spark: SparkSession, path: str) -> None:
@@ -62,33 +67,85 @@ def key_bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def replace_parts(df: DataFrame, path: str, part: str) -> None:
+    """Replace those parts of the table at ``path`` that ``df`` has rows of, all at once.
+
+    ``part`` names the column whose values divide the table.  New parts go to a new folder; then
+    one manifest, which says where each part lies, is switched to them.  Readers see the table
+    before or after, and a run stopped at any point leaves it as it was.
+    """
+    spark, version = df.sparkSession, f"v-{uuid.uuid4().hex}"
+    df.withColumn(PART, F.col(part)).write.partitionBy(PART).parquet(f"{path.rstrip('/')}/{version}")
+    fs, folder, _ = _fs(spark, f"{path.rstrip('/')}/{version}")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    known = _manifest(spark, path) or {"parts": {}}
+    new = {name: f"{version}/{name}" for name in names if name.startswith(f"{PART}=")}
+    _switch(spark, f"{path.rstrip('/')}/{MANIFEST}",
+            json.dumps({"schema": df.schema.jsonValue(), "parts": {**known["parts"], **new}}))
+
+
+def read_parts(spark: SparkSession, path: str, parts: Sequence | None = None) -> DataFrame:
+    """The table written by ``replace_parts``, or only those of its parts."""
+    known = _manifest(spark, path)
+    wanted = None if parts is None else {f"{PART}={p}" for p in parts}
+    schema = T.StructType.fromJson(known["schema"])
+    folders = [f"{path.rstrip('/')}/{folder}" for name, folder in known["parts"].items()
+               if wanted is None or name in wanted]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _manifest(spark: SparkSession, path: str) -> dict | None:
+    text = _read_text(spark, f"{path.rstrip('/')}/{MANIFEST}")
+    return None if text is None else json.loads(text)
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, file, jvm = _fs(spark, path)
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _switch(spark: SparkSession, path: str, text: str) -> None:
+    """Put ``text`` in place of the small file at ``path`` by one atomic rename."""
+    fs, target, jvm = _fs(spark, path)
+    new = jvm.org.apache.hadoop.fs.Path(f"{path.rsplit('/', 1)[0]}/.new-{uuid.uuid4().hex}")
+    out = fs.create(new, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(new, fs.makeQualified(target), options)
+
+
 def merge_into(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
     """Upsert ``updates`` into the table at ``path`` by ``keys``: a key already stored is replaced
-    by its new row, new keys are added.  ``updates`` must hold one row per key.
+    by its new row, new keys are added.  ``updates`` must hold one row per key; it may be empty.
 
-    The table is partitioned by a hash bucket of the keys; the touched buckets are staged in a
-    fresh folder under the shared folder and then swapped in by a dynamic partition overwrite.
+    The table is divided by a hash bucket of the keys; the buckets that the updates touch are
+    rewritten and replaced all at once (see ``replace_parts``).  The updates are computed once.
     """
     spark = updates.sparkSession
-    updates = updates.withColumn(BUCKET, key_bucket(keys, buckets))
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = updates.select(BUCKET).distinct()
-        new_keys = updates.select(*keys)
-        kept = (stored.join(F.broadcast(touched), BUCKET, "left_semi")
-                .join(new_keys, [stored[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti"))
+    updates, staged = stage(updates.withColumn(BUCKET, key_bucket(keys, buckets)), "merge")
+    merged = updates
+    if _manifest(spark, path) is not None:
+        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]  # one number a bucket
+        stored, new_keys = read_parts(spark, path, touched), updates.select(*keys)
+        kept = stored.join(new_keys, [stored[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti")
         merged = kept.unionByName(updates.select(*stored.columns))
-    else:
-        merged = updates
-    merged, staged = stage(merged, "merge")
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
-    _remove_own(spark, staged)
+    replace_parts(merged, path, BUCKET)
+    unstage(spark, staged)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """A table written by ``merge_into``, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return read_parts(spark, path).drop(BUCKET)
 
 
 def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -108,32 +165,13 @@ def publish(df: DataFrame, path: str) -> str:
     spark = df.sparkSession
     version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
-    fs, pointer, jvm = _fs(spark, f"{path.rstrip('/')}/{POINTER}")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.rsplit("/", 1)[-1].encode()))
-    out.close()
-    if fs.exists(pointer):
-        # Hadoop's rename does not replace a file, so the old pointer goes first; a reader that
-        # finds no pointer falls back to the newest complete version.
-        fs.delete(pointer, False)
-    fs.rename(tmp, pointer)
+    _switch(spark, f"{path.rstrip('/')}/{POINTER}", version.rsplit("/", 1)[-1])
     return version
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table written by ``publish``."""
-    fs, pointer, jvm = _fs(spark, f"{path.rstrip('/')}/{POINTER}")
-    if fs.exists(pointer):
-        stream = fs.open(pointer)
-        name = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-        stream.close()
-        return spark.read.parquet(f"{path.rstrip('/')}/{name}")
-    fs, root, _ = _fs(spark, path)
-    done = sorted((s for s in fs.listStatus(root)
-                   if s.getPath().getName().startswith("v-")
-                   and fs.exists(s.getPath().suffix("/_SUCCESS"))),
-                  key=lambda s: s.getModificationTime())
-    if not done:
+    name = _read_text(spark, f"{path.rstrip('/')}/{POINTER}")
+    if name is None:
         raise FileNotFoundError(f"nothing published at {path}")
-    return spark.read.parquet(done[-1].getPath().toString())
+    return spark.read.parquet(f"{path.rstrip('/')}/{name}")

@@ -129,7 +129,7 @@ def start_tier_dashboard(spark: SparkSession, txns: DataFrame, inputs: str, hist
         store.append_batch(batch, history, batch_id)
         tables = Tables(spark, inputs).with_table("transactions",
                                                   store.read_batches(spark, history))
-        store.publish(Report(spark, inputs, params, tables=tables).view("current_dashboard"),
+        store.publish(Report(spark, inputs, params, tables=tables, cut=True).view("current_dashboard"),
                       dashboard)
 
     writer = (txns.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
