@@ -29,13 +29,15 @@ def path(name):
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_give_the_ids_of_whole_texts(name):
     rng = random.Random(4)
-    mixed = ["".join(rng.choice(["the", " ", " ", "Word", "Σ", "İx", ".", ",", "\n", "é", "'s", "12", "\t", "!", "\xa0", "x", "́", "$"])
+    mixed = ["".join(rng.choice(["the", " ", " ", "Word", "Σ", "İx", ".", ",", "\n", "é", "'s", "12", "\t", "!", "%%", "\xa0", "x", "́", "$"])
                      for _ in range(rng.randrange(60))) for _ in range(3000)]
     texts = TEXTS + mixed
     whole = tokenizer(name)
     cached = WordTokens(read_definition(path(name)), words_kept=500)
     for text in texts:
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+    assert WordTokens(read_definition(path(name))).encode_all(texts) == [cached.encode(text) for text in texts]
+    assert cached.encode_all([]) == [] and cached.encode_all(["", "a"]) == [b"", cached.encode("a")]
     for text in texts[:600]:
         starts = [s for s, _ in whole.encode(text, add_special_tokens=False).offsets]
         assert cached.token_starts(text).tolist() == starts, repr(text)

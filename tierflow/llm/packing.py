@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .shared import keep, text_slices
-from .tokens import read_definition, word_tokens
+from .tokens import ENCODED_CHARS, read_definition, word_tokens
 
 WINDOW = 4096
 GROUP_TOKENS = 4_000_000
@@ -122,9 +122,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW,
             full.clear()
             parts.clear()
 
-        for part in text_slices(batches):
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = encoder.encode(text or "") + end
+        for part in text_slices(batches, most=ENCODED_CHARS):
+            texts = [text or "" for text in part.column("text").to_pylist()]
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode_all(texts)):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = doc_id, start, ids[4 * start:4 * (start + window)], total

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 SPACE = r" \t\n\r\x0b\x0c"
@@ -18,26 +20,34 @@ RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u202
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words that normalizers leave as they are but for their case, and that no pattern splits.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: A word of letters with signs after it, where tokenizers cut.
+SIGNED_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|<>]+)")
+#: A space that does not begin a word but lies inside or at the end of a longer gap.
+INNER_SPACE = re.compile(f"[{SPACE}] (?![^{SPACE}])")
 #: Byte-level BPE writes these bytes as the characters from 256 on, in their order.
 HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(HIDDEN_BYTES)}
+BLANK = chr(BYTE_CHARS[ord(" ")])
 WORDS_KEPT = 800_000
+#: Bytes of text to pass to ``encode_all`` at a time: more texts share more words.
+ENCODED_CHARS = 8_000_000
 
 
 class Known(dict):
     """What ``find`` returns for each word, as bytes of unsigned 32-bit integers.
 
-    If ``joins``, a word of letters with a full stop or comma after it is put together from both.
-    Of ``most`` words the later half is forgotten: common words come early.
+    If ``parts`` is given, a word that it divides is put together from its parts.  Of ``most`` words the later half is forgotten: common words come early.
     """
 
-    def __init__(self, find: Callable[[str], list[int]], most: int, joins: bool):
+    def __init__(self, find: Callable[[str], list[int]], most: int,
+                 parts: Callable[[str], Sequence[str]] | None = None):
         super().__init__()
-        self.find, self.most, self.joins = find, most, joins
+        self.find, self.most, self.parts = find, most, parts
 
     def __missing__(self, word: str) -> bytes:
-        if self.joins and word[-1] in ".," and word[:-1].lstrip(" ").isalpha():
-            found = self[word[:-1]] + self[word[-1]]
+        parts = self.parts(word) if self.parts else ()
+        if len(parts) > 1:
+            found = b"".join([self[part] for part in parts])
         else:
             found = array("I", self.find(word)).tobytes()
         if len(self) >= self.most:
@@ -51,7 +61,7 @@ class WordTokens:
     """Encodes texts with a `tokenizers` file.
 
     Byte-level and word-level BPE never merge across the white space between words, nor between a
-    letter and a full stop or comma.  Texts are cut there and each distinct word is encoded once.
+    letter and the signs after it.  Texts are cut there and each distinct word is encoded once.
     The result equals encoding the whole text.  Texts with white space other than SPACE are encoded
     whole.  Strings of special tokens count as ordinary text.
     """
@@ -64,8 +74,8 @@ class WordTokens:
         self.model = self.tokenizer.model
         tried = ["étude", "Table"] + [" Thé"] * self.keeps_space
         self.direct = all(self._merge(word) == self._encode(word).ids for word in tried)
-        self.ids = Known(self._word, words_kept, True)
-        self.starts = Known(lambda word: [s for s, _ in self._encode(word).offsets], words_kept, False)
+        self.ids = Known(self._word, words_kept, self._parts)
+        self.starts = Known(lambda word: [s for s, _ in self._encode(word).offsets], words_kept)
 
     def _encode(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
@@ -73,11 +83,19 @@ class WordTokens:
     def _merge(self, word: str) -> list[int]:
         """The ids of a plain word straight from the BPE model."""
         word = word.lower() if self.lowers_case else word
-        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARS))]
+        word = word.replace(" ", BLANK) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
+        return [t.id for t in self.model.tokenize(word)]
 
     def _word(self, word: str) -> list[int]:
         return self._merge(word) if self.direct and PLAIN_WORD.fullmatch(word) else self._encode(word).ids
 
+    def _parts(self, word: str) -> Sequence[str]:
+        """The words of a piece of text between two spaces, or a word and the signs after it."""
+        if PLAIN_WORD.fullmatch(word):
+            return ()
+        signed = SIGNED_WORD.fullmatch(word)
+        return signed.groups() if signed else SPACED_WORDS.findall(word) if self.keeps_space else ()
+
     def _words(self, text: str) -> list[str]:
         if self.keeps_space:
             return SPACED_WORDS.findall(text)
@@ -90,6 +108,33 @@ class WordTokens:
             return np.array(self._encode(text).ids, "<u4").tobytes()
         return b"".join(map(self.ids.__getitem__, self._words(text)))
 
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """``encode`` of each text, for many texts at once: they are split by Arrow, and each distinct
+        word among them is looked up once."""
+        heads, rests = [], []
+        for text in texts:
+            if RARE_SPACE.search(text) or (INNER_SPACE.search(text) if self.keeps_space else "Σ" in text):
+                head, rest = self.encode(text), None
+            elif self.keeps_space:
+                first, space, rest = text.partition(" ")
+                head, rest = self.ids[first] if first else b"", rest if space else None
+            else:
+                head, rest = b"", text.lower() if self.lowers_case else text
+            heads.append(head)
+            rests.append(rest)
+        rests = pa.array(rests, pa.string())
+        split = pc.split_pattern(rests, " ") if self.keeps_space else pc.ascii_split_whitespace(rests)
+        words = split.flatten().dictionary_encode()
+        before = " " if self.keeps_space else ""
+        known = pa.array([self.ids[before + word] for word in words.dictionary.to_pylist()], pa.binary())
+        found = known.take(words.indices)
+        _, places, ids = found.buffers()
+        if not len(found) or ids is None:
+            return heads
+        ends = np.frombuffer(places, np.int32)[split.offsets.to_numpy()].tolist()
+        ids = memoryview(ids)
+        return [head + ids[a:b] if b > a else head for head, a, b in zip(heads, ends, ends[1:])]
+
     def token_starts(self, text: str) -> np.ndarray:
         """The position of the first character of each token, in code points."""
         if not self.keeps_space or RARE_SPACE.search(text):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .shared import text_slices
-from .tokens import read_definition, word_tokens
+from .tokens import ENCODED_CHARS, read_definition, word_tokens
 
 SHARD_BYTES = 16_000_000
 BLOCK_BITS = 512
@@ -38,15 +38,15 @@ class WaveletMatrix:
         planes, ranks, zeros = [], [], []
         now = ids.astype(np.uint32 if levels > 16 else np.uint16)
         for level in range(levels):
-            one = (now >> (levels - 1 - level)) & 1 == 1
+            one = now & now.dtype.type(1 << (levels - 1 - level)) != 0
             bits = np.packbits(one, bitorder="little")
             bits = np.concatenate([bits, np.zeros(-len(bits) % (BLOCK_BITS // 8) + BLOCK_BITS // 8, np.uint8)])
             counts = np.bitwise_count(bits.view(np.uint64)).reshape(-1, BLOCK_BITS // 64).sum(axis=1)
             planes.append(bits)
             ranks.append((np.cumsum(counts) - counts).astype("<u4"))
-            low = now[~one]
+            low = np.compress(~one, now)
             zeros.append(len(low))
-            now = np.concatenate([low, now[one]])
+            now = np.concatenate([low, np.compress(one, now)])
         return cls(len(ids), levels, np.concatenate(planes).tobytes(), np.concatenate(ranks).tobytes(), zeros)
 
     def _ones(self, level: int, end: int) -> int:
@@ -112,8 +112,8 @@ class WaveletMatrix:
         for level in range(self.levels - 1, -1, -1):
             one = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             up = np.empty_like(now)
-            up[~one] = now[:self.zeros[level]]
-            up[one] = now[self.zeros[level]:] | now.dtype.type(1 << (self.levels - 1 - level))
+            up[np.flatnonzero(~one)] = now[:self.zeros[level]]
+            up[np.flatnonzero(one)] = now[self.zeros[level]:] | now.dtype.type(1 << (self.levels - 1 - level))
             now = up
         return now
 
@@ -137,10 +137,10 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, doc_ids, doc_ends, ids, total = word_tokens(definition), [], [], [], 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=ENCODED_CHARS):
             doc_ids += part.column("doc_id").to_pylist()
-            for text in part.column("text").to_pylist():
-                ids.append(np.frombuffer(encoder.encode(text or "") + end, "<u4").astype(np.uint32 if levels > 16 else np.uint16))
+            for found in encoder.encode_all([text or "" for text in part.column("text").to_pylist()]):
+                ids.append(np.frombuffer(found + end, "<u4").astype(np.uint32 if levels > 16 else np.uint16))
                 total += len(ids[-1])
                 doc_ends.append(total)
         if doc_ids:
