@@ -7,6 +7,8 @@ by partial aggregation (to one row per customer, month or day) or keyed by the t
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,20 +57,109 @@ def customer_txn_sequence(eligible: DataFrame) -> DataFrame:
                                                                 "event_ts", "seq")
 
 
+def acquired_customers(contribution: DataFrame) -> DataFrame:
+    """Each customer with the month, channel and greatest unit cost of their first transaction."""
+    first = _first_txn(contribution)
+    keys = ["customer_id", "event_ts", "txn_id"]
+    return (contribution.select(*keys, "channel", "unit_cost").join(first, keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.max("channel").alias("channel"), F.max("unit_cost").alias("cost"))
+            .select("customer_id", month_start("event_ts").alias("month"),
+                    F.coalesce(F.col("channel"), F.lit("NULL")).alias("channel"), "cost"))
+
+
 def channel_acquisition_cost(contribution: DataFrame) -> DataFrame:
     """New customers per (month, channel) of their first transaction and the sum of the greatest
     unit cost of that transaction (0 if none)."""
-    first = _first_txn(contribution)
-    keys = ["customer_id", "event_ts", "txn_id"]
-    placed = (contribution.select(*keys, "channel", "unit_cost").join(first, keys, "left_semi")
-              .groupBy(*keys)
-              .agg(F.max("channel").alias("channel"), F.max("unit_cost").alias("cost")))
-    return (placed.groupBy(month_start("event_ts").alias("month"),
-                           F.coalesce(F.col("channel"), F.lit("NULL")).alias("channel"))
+    return (acquired_customers(contribution).groupBy("month", "channel")
             .agg(F.count(F.lit(1)).alias("acquisitions"),
                  as_money(F.coalesce(F.sum("cost"), F.lit(0))).alias("acquisition_cost")))
 
 
+def channel_lifetime_value(contribution: DataFrame) -> DataFrame:
+    """Contribution of the customers acquired per month and channel, summed up from month to month
+    until the ledger's last one, beside what acquiring them cost.
+
+    The ledger shrinks to one row per customer and month before it meets the cohorts.  The steps
+    after that work on cohorts alone.
+    """
+    zero = F.lit(0).cast("decimal(18,6)")
+    monthly = (contribution.filter(F.col("customer_id").isNotNull())
+               .groupBy("customer_id", month_start("event_ts").alias("_active"))
+               .agg(F.sum("contribution").alias("_sum")))
+    cohort = ["cohort_month", "channel"]
+    acquired = acquired_customers(contribution).withColumnRenamed("month", "cohort_month")
+    since = month_index(F.col("_active")) - month_index(F.col("cohort_month"))
+    earned = (monthly.join(acquired, "customer_id")
+              .groupBy(*cohort, since.cast("int").alias("months_since")).agg(F.sum("_sum").alias("_sum")))
+    last = monthly.agg(F.max(month_index(F.col("_active"))).alias("_last"))
+    months = F.sequence(F.lit(0), (F.col("_last") - month_index(F.col("cohort_month"))).cast("int"))
+    cohorts = (acquired.groupBy(*cohort)
+               .agg(F.count(F.lit(1)).alias("customers"),
+                    as_money(F.coalesce(F.sum("cost"), zero)).alias("acquisition_cost"))
+               .crossJoin(F.broadcast(last)).withColumn("months_since", F.explode(months)))
+    so_far = Window.partitionBy(*cohort).orderBy("months_since")
+    return (cohorts.join(earned, [*cohort, "months_since"], "left")
+            .select(*cohort, "months_since", "customers", "acquisition_cost",
+                    as_money(F.coalesce(F.sum("_sum").over(so_far), zero)).alias("contribution")))
+
+
+def churn_risk_scores(txns: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1), horizon: int = 6,
+                      learn_from: tuple[int, ...] = (6, 9, 12), weight: int = 20) -> DataFrame:
+    """The chance that a customer active in the year before ``cutoff`` (the first of a month) makes
+    no transaction in the ``horizon`` months from it.
+
+    It is the share of customers that stayed away from earlier cutoffs, ``learn_from`` months before
+    this one, among those with as many months since their last transaction and as many active months
+    in the year.  Shares of few customers lean towards that of all with the same last month, and
+    these towards the share of all, as if each had ``weight`` more customers of that kind.  Nothing
+    from the cutoff on is read.  Without any earlier customers everyone gets 0.5.
+    """
+    active = (txns.filter(F.col("customer_id").isNotNull()
+                          & (F.col("event_ts") < F.lit(cutoff).cast("timestamp_ntz")))
+              .select("customer_id", month_index(F.col("event_ts")).alias("_month")).distinct())
+    backs = F.explode(F.array(*[F.lit(b) for b in (0, *learn_from)]))
+    ago = F.lit(cutoff.year * 12 + cutoff.month) - F.col("_back") - F.col("_month")
+    states = (active.withColumn("_back", backs).withColumn("_ago", ago)
+              .filter(F.col("_ago").between(1 - horizon, 12)).groupBy("customer_id", "_back")
+              .agg(F.min(F.when(F.col("_ago") > 0, F.col("_ago"))).alias("_recent"),
+                   F.count_if(F.col("_ago") > 0).alias("_active"),
+                   F.when(F.col("_back") > 0, F.min("_ago") > 0).cast("int").alias("_away"))
+              .filter("_active > 0"))
+
+    def leaning(part: Window, towards: Column) -> Column:
+        return (F.sum("_gone").over(part) + weight * towards) / (F.sum("_known").over(part) + weight)
+
+    # At most 12 x 12 kinds of customers, whatever the input's size.
+    kinds = states.groupBy("_recent", "_active").agg(
+        F.coalesce(F.sum("_away"), F.lit(0)).alias("_gone"), F.count("_away").alias("_known"))
+    overall = leaning(Window.partitionBy(), F.lit(0.5))
+    risks = (kinds.withColumn("_all", overall)
+             .withColumn("_same", leaning(Window.partitionBy("_recent"), F.col("_all")))
+             .select("_recent", "_active",
+                     ((F.col("_gone") + weight * F.col("_same")) / (F.col("_known") + weight)).alias("churn_risk")))
+    return (states.filter("_back = 0").join(F.broadcast(risks), ["_recent", "_active"])
+            .select("customer_id", "churn_risk"))
+
+
+def practice_margin_ranking(contribution: DataFrame, windows: DataFrame,
+                            practice_speciality: DataFrame) -> DataFrame:
+    """Practices by their contribution in the latest trailing window, ranked within their speciality
+    ('Others' if unknown).  Equal sums, to four decimals, share a rank.  The ranking sorts one row
+    per practice."""
+    window = F.max_by(F.struct("window_start", "window_end"), "month")
+    latest = windows.agg(window.alias("_window"))
+    inside = F.col("event_ts").between(F.col("_window.window_start"), F.col("_window.window_end"))
+    sums = (contribution.filter(F.col("practice_id").isNotNull()).crossJoin(F.broadcast(latest))
+            .filter(inside).groupBy("practice_id")
+            .agg(as_money(F.coalesce(F.sum("contribution"), F.lit(0))).alias("contribution")))
+    best_first = Window.partitionBy("speciality").orderBy(F.round("contribution", 4).desc())
+    return (sums.join(practice_speciality.select("practice_id", "speciality"), "practice_id", "left")
+            .withColumn("speciality", F.coalesce("speciality", F.lit("Others")))
+            .select("speciality", "practice_id", "contribution",
+                    F.rank().over(best_first).cast("bigint").alias("margin_rank")))
+
+
 def acquisition_cohort_retention(contribution: DataFrame) -> DataFrame:
     """Distinct customers of each first-transaction month active in each later month."""
     rows = contribution.filter(F.col("customer_id").isNotNull())

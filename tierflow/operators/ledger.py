@@ -26,11 +26,16 @@ def corporate_only_customers(txns: DataFrame, params: ReportParams = DEFAULT) ->
 
 def eligible_transactions(txns: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
     """Rows that enter the report: corporate-only customers removed (null customers stay),
-    monetisable rows only, the fixed retail share, and the programme lower-cased (not trimmed)."""
+    monetisable rows only, the fixed retail share, and the programme lower-cased (not trimmed).
+
+    Only corporate rows can belong to a corporate-only customer, so only these are looked up; the
+    others do not move, however many of them one customer holds."""
     corporate = corporate_only_customers(txns, params).select("customer_id")
     retail = F.col("txn_type") == params.retail_type
-    return (txns.join(corporate, "customer_id", "left_anti")
-            .filter(F.col("is_monetisable") == 1)
+    rows = txns.filter(F.col("is_monetisable") == 1)
+    in_doubt = F.col("txn_type").eqNullSafe(params.corporate_type) & F.col("customer_id").isNotNull()
+    return (rows.filter(~in_doubt)
+            .unionByName(rows.filter(in_doubt).join(corporate, "customer_id", "left_anti"))
             .withColumns({
                 "share": F.when(retail, F.lit(params.retail_share).cast("decimal(18,6)"))
                           .otherwise(F.col("share")),
@@ -172,6 +177,24 @@ def unit_cost_coverage(contribution: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("txns")))
 
 
+def unit_cost_conflicts(unit_costs: DataFrame, eligible: DataFrame,
+                        params: ReportParams = DEFAULT) -> DataFrame:
+    """(txn_type, channel) pairs that the cost sheet lists with different costs, and how many ledger
+    rows the cost lookup repeats for them.  An unreadable cost differs from every number."""
+    unreadable = F.count_if(F.col("unit_cost").isNull())
+    pairs = (parse_unit_costs(unit_costs).groupBy("txn_type", "channel")
+             .agg(F.count(F.lit(1)).alias("entries"), unreadable.alias("unreadable"),
+                  F.min("unit_cost").alias("least_cost"), F.max("unit_cost").alias("greatest_cost"))
+             .filter((F.col("least_cost") != F.col("greatest_cost"))
+                     | F.col("unreadable").between(1, F.col("entries") - 1)))
+    allocated = F.coalesce(F.col("program").isin(params.billed_program, params.clinic_program), F.lit(False))
+    rows = (eligible.filter(~allocated | (F.col("is_monetised") == 1))
+            .groupBy("txn_type", F.coalesce("channel", F.lit("NULL")).alias("channel"))
+            .agg(F.count(F.lit(1)).alias("ledger_rows")))
+    return (pairs.join(rows, ["txn_type", "channel"], "left")
+            .withColumn("ledger_rows", F.coalesce("ledger_rows", F.lit(0).cast("bigint"))))
+
+
 def unallocated_clinic_revenue(clinic_revenue: DataFrame, counts: DataFrame) -> DataFrame:
     """Clinic revenue of practice-months without a monetised clinic transaction to carry it."""
     return clinic_revenue.join(counts, ["practice_id", "month"], "left_anti") \

@@ -136,3 +136,28 @@ def dashboard_history(summary: DataFrame) -> DataFrame:
     first = F.col("month") == F.min("month").over(Window.partitionBy())
     return sums.select("month", "tier", "status", *values,
                        *[F.when(~first, F.col(c) - F.col(f"_{c}")).alias(f"{c}_change") for c in ("customers", "gm")])
+
+
+def lapsed_customers_by_tier(snapshots: DataFrame) -> DataFrame:
+    """Per target month but the first, and tier: customers that stayed from the month before, joined
+    or lapsed, and the share of the lapsed in the month before.
+
+    Each snapshot row also counts as the earlier row of the next target month, so one aggregation per
+    customer and month tells who was there before and after.
+    """
+    order = Window.orderBy("month")  # one row per target month
+    months = snapshots.select("month").distinct().select(
+        "month", F.lead("month").over(order).alias("_next"), (F.row_number().over(order) == 1).alias("_first"))
+    rows = snapshots.select("month", "customer_id", "tier", "gm").join(F.broadcast(months), "month")
+    now = rows.filter(~F.col("_first")).select("month", "customer_id", "tier", F.lit(True).alias("_now"),
+                                               F.lit(None).cast("decimal(38,6)").alias("_gm"))
+    before = rows.filter(F.col("_next").isNotNull()).select(
+        F.col("_next").alias("month"), "customer_id", "tier", F.lit(False).alias("_now"),
+        F.col("gm").cast("decimal(38,6)").alias("_gm"))
+    seen = now.unionByName(before).groupBy("month", "customer_id", "tier").agg(
+        F.bool_or("_now").alias("_now"), F.bool_or(~F.col("_now")).alias("_before"), F.sum("_gm").alias("_gm"))
+    lapsed = ~F.col("_now")
+    return seen.groupBy("month", "tier").agg(
+        F.count_if(F.col("_now") & F.col("_before")).alias("stayed"),
+        F.count_if(~F.col("_before")).alias("joined"), F.count_if(lapsed).alias("lapsed"),
+        as_money(F.coalesce(F.sum(F.when(lapsed, F.col("_gm"))), F.lit(0))).alias("lapsed_gm"))

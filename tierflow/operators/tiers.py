@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
 from ..functions import as_money, tier_expr
+from ..functions.columns import COMPARE_SCALE
 from .generic import rolling_sums
 
 ROLLING = {"contribution": "contribution_12m", "txns": "txns_12m",
@@ -54,6 +55,32 @@ def latest_customer_tier(tiers: DataFrame) -> DataFrame:
     return tiers.groupBy("customer_id").agg(F.max_by("tier", "last_txn").alias("tier"))
 
 
+def next_tier_gap(tiers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+    """What each customer's totals lack for the tier above their current one.
+
+    The tiers to climb are those with a least contribution, best first; customers below all of them
+    aim for the lowest.  Customers of the best tier are left out.
+    """
+    ladder = [rule for rule in params.tier_rules if rule[1] is not None and rule[1][0] == ">="]
+    totals = list(ROLLING.values())
+    now = (tiers.groupBy("customer_id").agg(F.max_by(F.struct("tier", *totals), "last_txn").alias("_now"))
+           .select("customer_id", "_now.*").filter(F.col("tier") != ladder[0][0]))
+
+    def aim(values: list) -> F.Column:
+        """The value of the tier to aim for, from one value per tier of the ladder."""
+        found = F.lit(values[-1])
+        for (tier, *_), above in zip(ladder[1:], values):
+            found = F.when(F.col("tier") == tier, F.lit(above)).otherwise(found)
+        return found
+
+    needs = [[rule[1][1] for rule in ladder], [rule[2] or 0 for rule in ladder], [rule[3] or 0 for rule in ladder]]
+    have = [F.round(totals[0], COMPARE_SCALE), *map(F.col, totals[1:])]
+    gaps = [F.greatest(aim(need) - total, F.lit(0)) for need, total in zip(needs, have)]
+    return now.select("customer_id", "tier", aim([rule[0] for rule in ladder]).alias("next_tier"),
+                      as_money(gaps[0]).alias("contribution_gap"), gaps[1].cast("bigint").alias("txns_gap"),
+                      gaps[2].cast("bigint").alias("monetised_gap"))
+
+
 def customer_tiers(contribution: DataFrame, params: ReportParams = DEFAULT,
                    frame: str = "rows") -> tuple[DataFrame, DataFrame]:
     """Monthly tiers and current tiers of every customer of a contribution ledger."""

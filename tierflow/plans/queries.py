@@ -17,6 +17,7 @@ from .report import VIEWS, Report
 REUSING_LEDGER = frozenset({
     "trailing_snapshots", "retention_status", "tier_summary", "dashboard_history", "current_dashboard",
     "calendar_tier_dashboard", "approx_tier_customers_by_month", "city_tier_distribution",
+    "lapsed_customers_by_tier", "channel_lifetime_value", "practice_margin_ranking",
 })
 
 

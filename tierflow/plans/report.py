@@ -224,6 +224,7 @@ VIEWS = {
                                                                           r.params),
     "unit_cost_parse": lambda r: ledger.parse_unit_costs(r.tables.unit_costs),
     "contribution_ledger": lambda r: r.contribution,
+    "unit_cost_conflicts": lambda r: ledger.unit_cost_conflicts(r.tables.unit_costs, r.eligible, r.params),
     "unit_cost_coverage": lambda r: ledger.unit_cost_coverage(r.contribution),
     "mean_share_by_type": lambda r: ledger.mean_share_by(r.allocated, "txn_type"),
     "mean_share_by_program": lambda r: ledger.mean_share_by(r.allocated, "program"),
@@ -243,6 +244,10 @@ VIEWS = {
     "acquisition_tags": lambda r: insights.acquisition_tags(r.allocated),
     "customer_txn_sequence": lambda r: insights.customer_txn_sequence(r.eligible),
     "channel_acquisition_cost": lambda r: insights.channel_acquisition_cost(r.contribution),
+    "channel_lifetime_value": lambda r: insights.channel_lifetime_value(r.contribution),
+    "churn_risk_scores": lambda r: insights.churn_risk_scores(r.tables.transactions),
+    "practice_margin_ranking": lambda r: insights.practice_margin_ranking(
+        r.contribution, r.windows, r.practice_spec),
     "acquisition_cohort_retention": lambda r: insights.acquisition_cohort_retention(
         r.contribution),
     "customer_lifetime_summary": lambda r: insights.customer_lifetime_summary(r.contribution),
@@ -257,6 +262,7 @@ VIEWS = {
         *ROLLING_COLUMNS),
     "customer_monthly_tiers": lambda r: r.monthly_tiers().select("customer_id", "month", "tier"),
     "latest_customer_tier": lambda r: r.latest_tier(),
+    "next_tier_gap": lambda r: tiers.next_tier_gap(r.monthly_tiers(), r.params),
     "tier_migration_matrix": lambda r: tiers.tier_migration_matrix(r.monthly_tiers()),
     "city_tier_distribution": lambda r: insights.city_tier_distribution(r.contribution,
                                                                         r.latest_tier()),
@@ -264,6 +270,7 @@ VIEWS = {
     "trailing_snapshots": lambda r: r.snapshots(),
     "retention_status": lambda r: r.status(),
     "tier_summary": lambda r: r.summary(),
+    "lapsed_customers_by_tier": lambda r: retention.lapsed_customers_by_tier(r._keep(r.snapshots())),
     "dashboard_history": lambda r: retention.dashboard_history(r.summary()),
     "current_dashboard": lambda r: r.dashboard(),
     "calendar_tier_dashboard": lambda r: r.dashboard("calendar"),
