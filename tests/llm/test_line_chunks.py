@@ -8,14 +8,35 @@ def lines(rng, n):
     return [f"line {rng.randrange(10**9)} ends" for _ in range(n)]
 
 
-def test_chunks_rejoin_and_resist_shifts():
+def test_pairs_are_the_same_wherever_a_passage_stands():
     rng = random.Random(1)
     shared = lines(rng, 40)
     a, b = lines(rng, 5) + shared, lines(rng, 8) + shared
     for text in ("", "\n\n", "x", "\n".join(a)):
-        assert b"\n".join(c for c, _ in lc.chunks(text.encode())) == text.encode()
-    one, two = ({c for c, _ in lc.chunks("\n".join(t).encode())} for t in (a, b))
-    assert len("\n".join(c.decode() for c in one & two).split("\n")) >= 33
+        assert lc.without(text.encode(), {lc.pair_hash(b"other")}) == text.encode()
+    one, two = ({pair for _, _, pair in lc.line_pairs("\n".join(t).encode().split(b"\n"))} for t in (a, b))
+    assert len({line for pair in one & two for line in pair.split(b"\n")}) == 40
+
+
+def test_short_passages_between_other_lines_go_whole(spark):
+    rng = random.Random(5)
+    texts, want = {}, {}
+    for k in range(40):
+        passage = lines(rng, 2 + k % 4)
+        if k % 3 == 0:
+            passage.insert(1, "")
+        for i in (2 * k, 2 * k + 1):
+            above, below = lines(rng, 1 + k % 3), lines(rng, 1 + k % 2)
+            texts[i] = "\n".join(above + passage + below)
+            want[i] = "\n".join(above + below) if i % 2 else texts[i]
+    left = lc.drop_repeated_chunks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == want
+
+
+def test_overlapping_passages_leave_every_line_once(spark):
+    texts = [(1, "a\nb"), (2, "u\na\nb\nc\nv"), (3, "b\nc\n"), (4, "u\na\nb\nc\nv\n\n"), (5, "x\nx\nx"), (6, "x\ny")]
+    left = lc.drop_repeated_chunks(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "a\nb", 2: "u\nc\nv", 3: "", 4: "", 5: "x\nx\nx", 6: "x\ny"}
 
 
 def test_repeated_passages_stay_at_their_first_place(spark):
@@ -36,10 +57,10 @@ def test_repeated_passages_stay_at_their_first_place(spark):
     assert len(left[41].split("\n")) < 20
 
 
-def test_single_lines_and_different_chunks_with_one_hash_stay(spark, monkeypatch):
+def test_single_lines_and_own_repeats(spark):
     same = spark.createDataFrame([(1, "a shared line"), (2, "a shared line"), (3, "a shared line\n\n")], "doc_id long, text string")
     assert sorted(r.text for r in lc.drop_repeated_chunks(same).collect()) == ["a shared line"] * 2 + ["a shared line\n\n"]
-    assert lc.without(b"a\nb\na\nb", {lc.chunk_hash(b"other")}, average=1) == b"a\nb"
+    assert lc.without(b"a\nb\na\nb", {lc.pair_hash(b"other")}) == b"a\nb"
 
 
 def test_odd_rows(spark):

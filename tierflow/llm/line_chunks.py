@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -12,91 +11,81 @@ from pyspark.sql import functions as F
 
 from .shared import free_name, keep, text_slices
 
-AVERAGE_LINES = 2
-LEAST_LINES = 2
-MIX = 0x9E3779B97F4A7C15
 
+def line_pairs(lines: list[bytes]) -> list[tuple[int, int, bytes]]:
+    """Each two neighbouring lines with a word: their places and their bytes, blank lines between
+    them included.
 
-def chunk_ends(lines: list[bytes], average: int = AVERAGE_LINES) -> list[int]:
-    """Where the chunks of a text end, as numbers of lines.
-
-    A rolling hash over the hashes of each line and the one before it marks a boundary wherever it
-    is divisible by ``average``; one that would leave a single line is passed over.  The same lines
-    thus give the same boundaries in every document, whatever lines stand before them, but for the
-    first ones of a shared passage.
+    Every passage of several lines consists of such pairs, whatever lines stand around it.
     """
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
-    rolling = hashes + np.concatenate([[np.uint64(0)], hashes[:-1]]) * np.uint64(MIX)
-    rolling ^= rolling >> np.uint64(32)
-    ends = [0]
-    for end in (np.flatnonzero(rolling % np.uint64(average) == 0) + 1).tolist():
-        if LEAST_LINES <= end - ends[-1] and len(lines) - end >= LEAST_LINES:
-            ends.append(end)
-    return [*ends[1:], len(lines)]
-
-
-def chunks(text: bytes, average: int = AVERAGE_LINES) -> list[tuple[bytes, bool]]:
-    """The chunks of a text in order, each with whether it can be removed: it has at least two
-    lines with a word.  Joined by line feeds they give the text."""
-    lines, out, first = text.split(b"\n"), [], 0
-    for end in chunk_ends(lines, average):
-        part = lines[first:end]
-        out.append((b"\n".join(part), sum(1 for line in part if line.strip()) >= LEAST_LINES))
-        first = end
-    return out
-
-
-def _each(docs: DataFrame, average: int, with_text: bool) -> DataFrame:
-    """doc_id and hash of every multi-line chunk, once for each document, and its bytes if asked."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            ids, texts = [], []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()):
-                own = dict.fromkeys(c for c, whole in chunks(text or b"", average) if whole)
-                ids += [doc_id] * len(own)
-                texts += own
-            columns = [pa.array(ids, pa.int64()), pa.array(map(chunk_hash, texts), pa.int64())]
-            columns += [pa.array(texts, pa.binary())] if with_text else []
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "hash", "chunk"][:len(columns)])
+    full = [i for i, line in enumerate(lines) if line.strip()]
+    return [(i, j, b"\n".join(lines[i:j + 1])) for i, j in zip(full, full[1:])]
 
-    return (docs.where("doc_id IS NOT NULL")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(run, "doc_id long, hash long" + ", chunk binary" * with_text))
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return (docs.where("doc_id IS NOT NULL")
+            .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
 
-def repeated_chunks(docs: DataFrame, average: int = AVERAGE_LINES) -> DataFrame:
-    """The multi-line chunks that several documents have: hash, kept_in (the smallest doc_id that
-    has it), copies (rows that have it).
 
-    Chunks are grouped by their bytes, so equal hashes alone don't make a repeat.  Should different
-    chunks share a 64-bit hash, none of them counts as repeated.
-    """
-    same = (_each(docs, average, True).groupBy("hash", "chunk")
-            .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("rows")))
-    return (same.groupBy("hash").agg(F.min("least").alias("kept_in"), F.max("most").alias("last"),
-                                     F.sum("rows").alias("copies"), F.count(F.lit(1)).alias("texts"))
-            .where("texts = 1 AND last <> kept_in").select("hash", "kept_in", "copies"))
+def _pair_hashes(docs: DataFrame) -> DataFrame:
+    """doc_id and hash of every line pair, once for each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            ids, hashes = [], []
+            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()).to_pylist()):
+                own = {pair_hash(pair) for _, _, pair in line_pairs((text or b"").split(b"\n"))}
+                ids += [doc_id] * len(own)
+                hashes += own
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.int64())], ["doc_id", "hash"])
 
+    return _texts(docs).mapInArrow(run, "doc_id long, hash long")
 
-def drop_repeated_chunks(docs: DataFrame, average: int = AVERAGE_LINES) -> DataFrame:
-    """``docs`` with each repeated multi-line chunk left only at its first place.
 
-    ``docs`` needs doc_id and text; all columns stay, only text changes.  A chunk stays in the
-    document with the smallest doc_id that has it, at its first place there.  Single lines stay
-    wherever they are.  A document whose every chunk stands elsewhere keeps its row with an empty
-    text.  Null texts stay null.  Rows without a doc_id lose only what they repeat themselves, and
-    rows with the same doc_id are not compared with each other.
+def _ambiguous(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The hashes in ``shared`` (doc_id, hash) that stand for line pairs with different bytes."""
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            found = {}
+            for text, wanted in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("wanted").to_pylist()):
+                wanted = set(wanted)
+                for _, _, pair in line_pairs((text or b"").split(b"\n")):
+                    if (value := pair_hash(pair)) in wanted:
+                        found[value, pair] = None
+            hashes, pairs = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(pairs, pa.binary())], ["hash", "pair"])
+
+    wanted = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("wanted"))
+    return (_texts(docs).join(wanted, "doc_id").select("text", "wanted").mapInArrow(fetch, "hash long, pair binary")
+            .distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("hash"))
+
+
+def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` with each repeated passage of two or more lines left only at its first place.
+
+    ``docs`` needs doc_id and text; all columns stay, only text changes.  A line goes if it and a
+    neighbour stand together in a document with a smaller doc_id, or further up in the same text.
+    So every line stays in the document with the smallest doc_id that has it, and a line that is
+    repeated without its neighbours stays wherever it is.  A document whose every line goes keeps
+    its row with an empty text.  Null texts stay null.  Rows without a doc_id lose only what they
+    repeat themselves, and rows with the same doc_id are not compared with each other.
+
+    Repeats are found by hash and then compared by their bytes.  Should different line pairs share a
+    64-bit hash, none of them counts as repeated.
     """
-    # Stored first, so that Spark can split a chunk that very many documents have in the join below.
-    repeated = keep(repeated_chunks(docs, average), "repeated")
+    pairs = _pair_hashes(docs)
+    # Stored before they are joined, so that Spark can split a pair that very many documents have.
+    repeated = keep(pairs.groupBy("hash").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
+                    .where("last <> kept_in").select("hash", "kept_in"), "repeated")
+    shared = keep(pairs.join(repeated, "hash"), "shared")
+    ambiguous = keep(_ambiguous(docs, shared), "ambiguous")
     key, hashes = free_name(docs, "from_doc"), free_name(docs, "hashes")
-    gone = (_each(docs, average, False).join(repeated, "hash").where("doc_id <> kept_in")
+    gone = (shared.where("doc_id <> kept_in").join(ambiguous, "hash", "left_anti")
             .groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("hash").alias(hashes)))
     at, names = docs.columns.index("text"), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            left = [None if text is None else without(text, set(gone or ()), average) for text, gone in
+            left = [None if text is None else without(text, set(gone or ())) for text, gone in
                     zip(part.column(at).cast(pa.binary()).to_pylist(), part.column(len(names)).to_pylist())]
             columns = part.columns[:len(names)]
             columns[at] = pa.array(left, pa.binary()).cast(pa.string())
@@ -106,18 +95,23 @@ def drop_repeated_chunks(docs: DataFrame, average: int = AVERAGE_LINES) -> DataF
             .mapInArrow(cut, docs.schema))
 
 
-def without(text: bytes, gone: set[int], average: int = AVERAGE_LINES) -> bytes:
-    """``text`` without the multi-line chunks with these hashes and those that it repeats itself."""
-    left, seen = [], set()
-    for chunk, whole in chunks(text, average):
-        if not whole or chunk not in seen and chunk_hash(chunk) not in gone:
-            left.append(chunk)
-        if whole:
-            seen.add(chunk)
-    return b"\n".join(left)
-
+def without(text: bytes, gone: set[int]) -> bytes:
+    """``text`` without the line pairs with these hashes and those that it repeats itself.
 
-def chunk_hash(chunk: bytes) -> int:
-    """XXH64 of a chunk as a signed long."""
-    value = xxhash.xxh64_intdigest(chunk)
+    A pair that overlaps its own first place, as in three equal lines, is no repeat.  Blank lines
+    go with the pair around them, and all do if no other line is left.
+    """
+    lines, first, drop = text.split(b"\n"), {}, set()
+    for k, (i, j, pair) in enumerate(line_pairs(lines)):
+        if k - first.setdefault(pair, k) > 1 or gone and pair_hash(pair) in gone:
+            drop.update(range(i, j + 1))
+    if not drop:
+        return text
+    left = [line for i, line in enumerate(lines) if i not in drop]
+    return b"\n".join(left) if any(map(bytes.strip, left)) else b""
+
+
+def pair_hash(pair: bytes) -> int:
+    """XXH64 of a line pair as a signed long."""
+    value = xxhash.xxh64_intdigest(pair)
     return value - (1 << 64) if value >> 63 else value
