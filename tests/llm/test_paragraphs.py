@@ -18,13 +18,14 @@ def test_bands_reach_the_recall():
 
 
 def plain_clusters(texts, similarity=0.8):
-    """Groups of paragraphs by comparing all pairs: {(doc_id, first word): smallest doc_id}."""
+    """Groups of paragraphs by comparing all pairs: {(doc_id, first word, end word): smallest doc_id}.
+    A line and its own parts alone are no group."""
     parts = {}
     for i, text in texts.items():
         _, first, end, _ = pg.text_paragraphs(text, 5)
         w = text.split()
         for a, b in zip(first.tolist(), end.tolist()):
-            parts[i, a] = {tuple(w[k:k + 5]) for k in range(a, b - 4)}
+            parts[i, a, b] = {tuple(w[k:k + 5]) for k in range(a, b - 4)}
     root = {p: p for p in parts}
 
     def find(p):
@@ -40,7 +41,8 @@ def plain_clusters(texts, similarity=0.8):
     groups = {}
     for p in parts:
         groups.setdefault(find(p), []).append(p)
-    return {p: g[0] for g in groups.values() if len(g) > 1 for p in g}
+    return {p: g[0] for g in groups.values()
+            if any(p[0] != q[0] or p[2] <= q[1] for p in g for q in g) for p in g}
 
 
 def test_clusters_match_comparison_of_all_pairs(spark):
@@ -54,7 +56,14 @@ def test_clusters_match_comparison_of_all_pairs(spark):
         texts[i] = " ".join(words(rng, rng.randrange(30)) + w + words(rng, rng.randrange(30))) + "\n" + " ".join(words(rng, 20))
     found = pg.repeated_paragraphs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     want = plain_clusters(texts)
-    got = {(r.doc_id, r.first_word): r.cluster_id for r in found}
+    got = {(r.doc_id, r.first_word, r.end_word): r.cluster_id for r in found}
+    # Runs of 25 words are repeated word for word.
+    flat = {i: text.split() for i, text in texts.items()}
+    runs = {p for p in got if p not in want}
+    for i, a, b in runs:
+        run = " ".join(flat[i][a:b])
+        assert b - a == 25 and sum(f" {run} " in f" {' '.join(w)} " for w in flat.values()) > 1
+        del got[i, a, b]
     missing = {p for p in want if p not in got}
     assert set(got) <= set(want) and len(missing) <= 0.03 * len(want)
     # A passage of 60 words has at least one whole paragraph inside with all but a small chance.
@@ -63,6 +72,28 @@ def test_clusters_match_comparison_of_all_pairs(spark):
     assert kept and all(a == b for a, b in kept)
 
 
+def test_line_with_a_replaced_word_is_reported_whole(spark):
+    rng = random.Random(6)
+    texts = {}
+    for k in range(40):
+        line = words(rng, 60 + k)
+        edited = line[:20 + k // 2] + ["replaced"] + line[21 + k // 2:]
+        texts[2 * k] = " ".join(words(rng, 9)) + "\n" + " ".join(line)
+        texts[2 * k + 1] = " ".join(edited) + "\n" + " ".join(words(rng, 30))
+    found = pg.repeated_paragraphs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    whole = {(r.doc_id, r.cluster_id, r.removed) for r in found if r.end_word - r.first_word >= 60}
+    assert len(whole & {(i, i - i % 2, i % 2 == 1) for i in texts}) >= 0.95 * len(texts)
+    assert all(r.cluster_id == r.doc_id - r.doc_id % 2 for r in found)
+
+
+def test_passages_of_51_words_inside_other_lines_are_all_found():
+    rng = random.Random(7)
+    for _ in range(500):
+        passage = words(rng, 51)
+        a, b = (split_words(" ".join(words(rng, rng.randrange(60)) + passage + words(rng, rng.randrange(60)))).hashes for _ in "ab")
+        assert set(pg.windows(a)[1].tolist()) & set(pg.windows(b)[1].tolist())
+
+
 def test_bounds_follow_the_words_around_them():
     rng = random.Random(4)
     shared = words(rng, 200)

@@ -19,6 +19,8 @@ SIMILARITY = 0.8
 RECALL = 0.98
 HASHES = 16
 REACH = 10
+PASSAGE_WORDS = 51
+WINDOW_WORDS = 25
 
 
 def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = HASHES) -> tuple[int, int]:
@@ -31,10 +33,16 @@ def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: i
     return hashes, 1
 
 
+def line_starts(chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first words of the lines of a text."""
+    line = np.cumsum(chars == 10)[starts]
+    return np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if len(line) else starts
+
+
 def paragraph_bounds(chars: np.ndarray, starts: np.ndarray, hashes: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """The first words of the paragraphs of a text.
+    """The first words of the parts into which the lines of a text are cut.
 
-    A paragraph starts at each line with a word, and within a line at each word whose hash is the
+    A part starts at each line with a word, and within a line at each word whose hash is the
     least among the ``reach`` words on either side of it, all of them in the line.  A passage copied
     into the middle of another line is thus cut at the same words there.
     """
@@ -54,16 +62,45 @@ def paragraph_bounds(chars: np.ndarray, starts: np.ndarray, hashes: np.ndarray,
 
 def text_paragraphs(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of a text, and first word, end word and hash of each paragraph with at least
-    ``least_words`` words."""
+    ``least_words`` words: each whole line, and the parts of lines that are cut."""
     words = split_words(text)
-    first = paragraph_bounds(words.chars, words.starts, words.hashes)
-    end = np.append(first[1:], len(words.hashes)) if len(first) else first
-    place = np.arange(len(words.hashes)) - np.repeat(first, end - first)
-    powers = POWERS if not len(place) or place.max() < len(POWERS) else np.cumprod(np.full(place.max() + 1, POWERS[0]))
-    total = np.add.reduceat(words.hashes * powers[place], first) if len(first) else np.zeros(0, np.uint64)
-    total = (total ^ total >> np.uint64(32)) * SPREAD
+    n = len(words.hashes)
+    parts, lines = paragraph_bounds(words.chars, words.starts, words.hashes), line_starts(words.chars, words.starts)
+    ranges = [(first.astype(np.int64) << 32) + np.append(first[1:], n)[:len(first)] for first in (parts, lines)]
+    ranges = np.unique(np.concatenate(ranges))
+    first, end = ranges >> 32, ranges & 0xFFFFFFFF
     long = end - first >= least_words
-    return words.hashes, first[long], end[long], total[long]
+    first, end = first[long], end[long]
+    return words.hashes, first, end, range_hashes(words.hashes, first, end)
+
+
+def range_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for the words of each range."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    sizes = end - first
+    begin = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+    longest = int(sizes.max())
+    powers = POWERS if longest <= len(POWERS) else np.cumprod(np.full(longest, POWERS[0]))
+    total = np.add.reduceat(hashes[place + np.repeat(first, sizes)] * powers[place], begin)
+    return (total ^ total >> np.uint64(32)) * SPREAD
+
+
+def windows(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of runs of ``WINDOW_WORDS`` words, so chosen that any two texts with
+    ``PASSAGE_WORDS`` words in a row in common have such a run in common.
+
+    Of each few words in a row, a run starts at the one with the least hash.  The few are as many as
+    there are places for a run in the passage, so one of its runs is chosen whatever stands around.
+    """
+    places = PASSAGE_WORDS - WINDOW_WORDS + 1
+    if len(hashes) < PASSAGE_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    keys = np.lib.stride_tricks.sliding_window_view((hashes * SPREAD)[:len(hashes) - WINDOW_WORDS + 1], places)
+    first = np.unique(keys.argmin(axis=1) + np.arange(len(keys)))
+    # Hashes of their own: a run is compared with other runs only, never with the paragraph around it.
+    return first, range_hashes(hashes, first, first + WINDOW_WORDS) * SPREAD + np.uint64(1)
 
 
 def shingle_hashes(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -105,15 +142,19 @@ def jaccard_from(similarity: float):
 def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of equal and similar paragraphs that occur more than once.
 
+    Paragraphs are whole lines, the parts into which long lines are cut, and runs of 25 words, of
+    which any two texts that share over 50 words in a row have one in common.  They can overlap: a
+    line may be repeated as a whole, and a part of it elsewhere too.
+
     ``docs`` needs doc_id and text.  Returns one row for each such paragraph: doc_id, first_word and
     end_word (its words are those from first_word up to end_word), cluster_id (the smallest doc_id
-    in its group) and removed (false for the one paragraph of the group to keep: the first in the
-    document with the smallest doc_id).  Paragraphs of fewer than five words have no shingle and are
+    in its group) and removed (false for the one paragraph of the group to keep, the first in the
+    document with the smallest doc_id, and for those that overlap it).  Paragraphs of fewer than five words have no shingle and are
     left alone.  Null texts and rows without a doc_id are ignored; repeated rows repeat each other.
 
-    Equal paragraphs become one row before bands are joined.  Paragraphs that share a band are
-    linked if the exact Jaccard similarity of their five-word shingles is at least ``similarity``,
-    and linked ones form a group.
+    Equal paragraphs become one row before bands are joined.  Lines and their parts that share a band
+    are linked if the exact Jaccard similarity of their five-word shingles is at least ``similarity``,
+    and linked ones form a group.  A line that is similar only to its own part is no repeat.
     """
     bands, rows = tune_bands(similarity)
     texts = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -123,8 +164,9 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
         for part in text_slices(batches):
             ids, found = part.column("doc_id").to_pylist(), []
             for text in part.column("text").to_pylist():
-                _, first, end, key = text_paragraphs(text, SHINGLE_WORDS)
-                found.append((first, end, key.view(np.int64)))
+                words, first, end, key = text_paragraphs(text, SHINGLE_WORDS)
+                start, run_key = windows(words)
+                found.append((np.append(first, start), np.append(end, start + WINDOW_WORDS), np.append(key, run_key).view(np.int64)))
             first, end, key = (np.concatenate(c) for c in zip(*found))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(np.array(ids, np.int64), [len(f[0]) for f in found])), pa.array(first.astype(np.int32)),
@@ -160,7 +202,9 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(items, pa.binary())], ["id", "item"])
 
     found = keep(texts.mapInArrow(find, "doc_id long, first_word int, end_word int, paragraph long"), "paragraphs")
-    distinct = found.groupBy("paragraph").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    distinct = found.groupBy("paragraph").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("n"),
+        F.max("first_word").alias("start"), F.min("end_word").alias("stop"))
     # Buckets with different paragraphs only: equal ones have the same least and greatest id.
     keys = texts.mapInArrow(band, "bucket long, id long")
     crowded = (keys.repartition("bucket").sortWithinPartitions("bucket", "id")
@@ -172,15 +216,17 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     items = items.dropDuplicates(["id"])
     linked = components(bucket_links(crowded.join(items, "id").select("bucket", "id", "item"), jaccard_from(similarity)))
     groups = (distinct.join(linked, distinct.paragraph == linked.node, "left")
-              .select("paragraph", "least", "n", F.coalesce("component", "paragraph").alias("component")))
-    sizes = (groups.groupBy("component").agg(F.min("least").alias("cluster_id"), F.sum("n").alias("n"))
-             .where("n > 1").select("component", "cluster_id"))
+              .select("paragraph", "least", "most", "n", "start", "stop", F.coalesce("component", "paragraph").alias("component")))
+    sizes = (groups.groupBy("component").agg(F.min("least").alias("cluster_id"), F.max("most").alias("most"), F.max("n").alias("n"),
+                                               F.max("start").alias("start"), F.min("stop").alias("stop"))
+             .where("n > 1 OR most > cluster_id OR start >= stop").select("component", "cluster_id"))
     named = keep(found.join(groups.join(sizes, "component").select("paragraph", "component", "cluster_id"), "paragraph"),
                  "clusters")
-    first = (named.where("doc_id = cluster_id").groupBy("component").agg(F.min("first_word").alias("kept_word")))
+    first = (named.where("doc_id = cluster_id").groupBy("component")
+             .agg(F.max(F.struct(-F.col("first_word"), "end_word")).getField("end_word").alias("kept_end")))
     return (named.join(first, "component")
             .select("doc_id", "first_word", "end_word", "cluster_id",
-                    ((F.col("doc_id") != F.col("cluster_id")) | (F.col("first_word") != F.col("kept_word"))).alias("removed")))
+                    ((F.col("doc_id") != F.col("cluster_id")) | (F.col("first_word") >= F.col("kept_end"))).alias("removed")))
 
 
 def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
