@@ -15,6 +15,7 @@ def test_bands_reach_the_recall():
     bands, rows = pg.tune_bands()
     assert 1 - (1 - 0.8**rows) ** bands >= 0.98 and bands * rows <= 16
     assert 1 - (1 - 0.8 ** (rows + 1)) ** (16 // (rows + 1)) < 0.98
+    assert bands == 16 // rows and (1 - 0.8**rows) ** bands < 0.0005
 
 
 def plain_clusters(texts, similarity=0.8):
@@ -57,12 +58,12 @@ def test_clusters_match_comparison_of_all_pairs(spark):
     found = pg.repeated_paragraphs(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     want = plain_clusters(texts)
     got = {(r.doc_id, r.first_word, r.end_word): r.cluster_id for r in found}
-    # Runs of 25 words are repeated word for word.
+    # Runs of a few words are repeated word for word.
     flat = {i: text.split() for i, text in texts.items()}
     runs = {p for p in got if p not in want}
     for i, a, b in runs:
         run = " ".join(flat[i][a:b])
-        assert b - a == 25 and sum(f" {run} " in f" {' '.join(w)} " for w in flat.values()) > 1
+        assert b - a == pg.WINDOW_WORDS and sum(f" {run} " in f" {' '.join(w)} " for w in flat.values()) > 1
         del got[i, a, b]
     missing = {p for p in want if p not in got}
     assert set(got) <= set(want) and len(missing) <= 0.03 * len(want)

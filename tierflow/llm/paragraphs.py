@@ -20,16 +20,17 @@ RECALL = 0.98
 HASHES = 16
 REACH = 10
 PASSAGE_WORDS = 51
-WINDOW_WORDS = 25
+WINDOW_WORDS = 15
 
 
 def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = HASHES) -> tuple[int, int]:
     """(bands, rows): the most rows a band, thus the fewest false candidates, with which pairs at
-    this similarity still share a band with probability ``recall``, and the fewest such bands."""
+    this similarity still share a band with probability ``recall``, and as many such bands as there
+    are hashes for."""
     for rows in range(hashes, 0, -1):
-        for bands in range(1, hashes // rows + 1):
-            if 1 - (1 - similarity ** rows) ** bands >= recall:
-                return bands, rows
+        bands = hashes // rows
+        if 1 - (1 - similarity ** rows) ** bands >= recall:
+            return bands, rows
     return hashes, 1
 
 
@@ -142,7 +143,7 @@ def jaccard_from(similarity: float):
 def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of equal and similar paragraphs that occur more than once.
 
-    Paragraphs are whole lines, the parts into which long lines are cut, and runs of 25 words, of
+    Paragraphs are whole lines, the parts into which long lines are cut, and runs of 15 words, of
     which any two texts that share over 50 words in a row have one in common.  They can overlap: a
     line may be repeated as a whole, and a part of it elsewhere too.
 
@@ -209,13 +210,15 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     keys = texts.mapInArrow(band, "bucket long, id long")
     crowded = (keys.repartition("bucket").sortWithinPartitions("bucket", "id")
                .mapInArrow(_crowded, "bucket long, id long"))
-    crowded = keep(crowded, "crowded")
+    crowded = keep(_different_buckets(keep(crowded, "buckets")), "crowded")
     wanted = (crowded.select(F.col("id").alias("paragraph")).distinct().join(distinct, "paragraph")
               .groupBy(F.col("least").alias("doc_id")).agg(F.collect_list("paragraph").alias("wanted")))
     items = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(fetch, "id long, item binary")
     items = items.dropDuplicates(["id"])
     linked = components(bucket_links(crowded.join(items, "id").select("bucket", "id", "item"), jaccard_from(similarity)))
-    groups = (distinct.join(linked, distinct.paragraph == linked.node, "left")
+    # The smallest of each group too, so that paragraphs without a repeat can be left out here.
+    linked = linked.unionByName(linked.select(F.col("component").alias("node"), "component")).distinct()
+    groups = (distinct.join(linked, distinct.paragraph == linked.node, "left").where("n > 1 OR component IS NOT NULL")
               .select("paragraph", "least", "most", "n", "start", "stop", F.coalesce("component", "paragraph").alias("component")))
     sizes = (groups.groupBy("component").agg(F.min("least").alias("cluster_id"), F.max("most").alias("most"), F.max("n").alias("n"),
                                                F.max("start").alias("start"), F.min("stop").alias("stop"))
@@ -223,12 +226,21 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     named = keep(found.join(groups.join(sizes, "component").select("paragraph", "component", "cluster_id"), "paragraph"),
                  "clusters")
     first = (named.where("doc_id = cluster_id").groupBy("component")
-             .agg(F.max(F.struct(-F.col("first_word"), "end_word")).getField("end_word").alias("kept_end")))
+             .agg(F.min(F.col("first_word") * F.lit(1 << 32) - F.col("end_word")).alias("kept"))
+             .select("component", F.pmod(-F.col("kept"), F.lit(1 << 32)).alias("kept_end")))
     return (named.join(first, "component")
             .select("doc_id", "first_word", "end_word", "cluster_id",
                     ((F.col("doc_id") != F.col("cluster_id")) | (F.col("first_word") >= F.col("kept_end"))).alias("removed")))
 
 
+def _different_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, id) with one bucket of those that hold the same ids, as near copies share
+    several bands and need to be compared only once."""
+    ids = (F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+    once = members.groupBy("bucket").agg(*ids).groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return members.join(once, "bucket").select("bucket", "id")
+
+
 def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by bucket and id, one row for each id in buckets with different ids."""
     bucket = last = None
