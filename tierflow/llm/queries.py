@@ -6,18 +6,20 @@ a query is given another one.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..sources.tables import table_path
-from . import (decontamination, line_chunks, packing, paragraphs, quality_rules, secrets, simhash, site_quality,
-               token_spans, wavelet)
+from . import (centroids, decontamination, divergence, line_chunks, mixing, packing, paragraphs, quality_rules, secrets,
+               simhash, site_quality, token_spans, wavelet)
 
 WORD_TOKENIZER, WORD_END = "word_bpe_49k.json", 2
 BYTE_TOKENIZER, BYTE_END = "byte_bpe_50k.json", 0
+MIX_WEIGHTS = 5, 2, 1
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -91,3 +93,26 @@ def section_token_counts(spark: SparkSession, root: str, tokenizers: str | None
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that documents hold."""
     return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each source."""
+    return divergence.source_divergence(read(spark, root, "documents"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The words that a mix of all documents takes of each; sources weigh 5, 2 and 1 in turn."""
+    docs = read(spark, root, "documents")
+    return mixing.mix(docs, mixing.repeating_weights(docs, MIX_WEIGHTS)).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All usable vectors with their cluster, its centroid's checksum and the summed distances."""
+    assigned, found = centroids.cluster(read(spark, root, "embeddings"))
+    checksums = [(c, hashlib.sha256(",".join(map(str, row)).encode()).hexdigest()) for c, row in enumerate(found.tolist())]
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = (spark.createDataFrame(checksums, "cluster int, centroid_sha256 string").join(sums, "cluster")
+                .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())))
+    return assigned.join(F.broadcast(clusters), "cluster").select(  # one row a centroid
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
