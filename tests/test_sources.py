@@ -64,12 +64,23 @@ def test_merge_into_is_idempotent(spark):
     assert got == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
 
 
-def test_append_batch_replay_replaces(spark):
-    path = f"{tempfile.mkdtemp(prefix='batch-')}/t"
-    one = spark.createDataFrame([(1,), (1,)], "k bigint")
-    for batch_id, batch in ((0, one), (1, one), (1, one)):
-        store.append_batch(batch, path, batch_id)
-    assert store.read_batches(spark, path).count() == 4
+def test_stored_tables_change_together(spark):
+    path = f"{tempfile.mkdtemp(prefix='set-')}/t"
+    kind = "k bigint, v string"
+    tables = store.StoredTables(spark, path)
+    assert tables.append("log", spark.createDataFrame([], kind), "k").count() == 0
+    for n in range(4):
+        added = tables.append("log", spark.createDataFrame([(1, f"a{n}"), (n, "b")], kind), "k", most_folders=2)
+        assert added.count() == 2
+    tables.replace("last", spark.createDataFrame([(1, "x"), (2, "y")], kind), "k")
+    assert store.StoredTables(spark, path).batches == []  # nothing shows before the commit
+    tables.commit(7)
+    tables.replace("last", spark.createDataFrame([(2, "z")], kind), "k", [1, 2])  # never committed
+    back = store.StoredTables(spark, path)
+    assert back.batches == [7] and back.read("log").count() == 8
+    assert sorted(r.v for r in back.read("log", parts=[1]).collect()) == ["a0", "a1", "a2", "a3", "b"]
+    assert sorted(map(tuple, back.read("last").collect())) == [(1, "x"), (2, "y")]
+    assert [tuple(r) for r in tables.read("last").collect()] == [(2, "z")]
 
 
 def test_publish_switches_whole_table(spark):

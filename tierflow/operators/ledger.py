@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
@@ -105,6 +105,17 @@ def billed_allocation_rates(counts: DataFrame, billed_revenue: DataFrame, relati
                     F.coalesce("rate", "_fallback").alias("rate")))
 
 
+def _route(params: ReportParams) -> Column:
+    """Which programme's revenue a row shares in, if any."""
+    return (F.when(F.col("program") == params.clinic_program, F.lit("clinic"))
+            .when(F.col("program") == params.billed_program, F.lit("billed")))
+
+
+def ledger_rows(eligible: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+    """The eligible rows that the ledger keeps: clinic and billed ones only if monetised."""
+    return eligible.filter(_route(params).isNull() | (F.col("is_monetised") == 1))
+
+
 def allocate_ledger(eligible: DataFrame, clinic_rates: DataFrame, billed_rates: DataFrame,
                     params: ReportParams = DEFAULT) -> DataFrame:
     """The ledger with programme revenue spread over transactions.
@@ -115,11 +126,7 @@ def allocate_ledger(eligible: DataFrame, clinic_rates: DataFrame, billed_rates:
     lookup carry their own txn_id in the join key, so they spread evenly over the shuffle
     instead of piling onto one null-key partition.
     """
-    program = F.col("program")
-    route = (F.when(program == params.clinic_program, F.lit("clinic"))
-             .when(program == params.billed_program, F.lit("billed")))
-    rows = (eligible.withColumn("_route", route)
-            .filter(F.col("_route").isNull() | (F.col("is_monetised") == 1)))
+    rows = ledger_rows(eligible, params).withColumn("_route", _route(params))
     lookup = F.col("_route").isNotNull() & F.col("practice_id").isNotNull()
     keyed = rows.withColumns({
         "_key_route": F.when(lookup, F.col("_route")).otherwise(F.lit("none")),

@@ -1,9 +1,8 @@
 """Trailing twelve-month snapshots, New or Retained status, and the published dashboard.
 
 A target month's window may start mid-month, so monthly totals cannot stand in for rows.  Each
-ledger row meets the few windows that can contain it through a broadcast equi-join on its
-event month (the windows are exploded into the months they touch), and is aggregated straight
-after; there is no loop over target months and no nested-loop range join.
+ledger row is placed between two ends of windows through a broadcast equi-join on its event month,
+and is aggregated straight after; there is no loop over target months and no nested-loop range join.
 """
 
 from __future__ import annotations
@@ -37,29 +36,50 @@ def snapshot_windows(ledger: DataFrame, params: ReportParams = DEFAULT) -> DataF
     return ends.select("month", start.alias("window_start"), "window_end")
 
 
-def _month_buckets(first, last) -> F.Column:
-    return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+def _window_edges(windows: DataFrame) -> DataFrame:
+    """The two ends of each window: month, sign (-1 for the start, 1 for the end), the moment ``at`` up to
+    which rows lie before the end, and ``cut``, the number of that moment among all of them."""
+    before = F.col("window_start") - F.expr("INTERVAL '0.000001' SECOND")
+    ends = F.explode(F.array(F.struct(F.lit(-1).alias("sign"), before.alias("at")),
+                             F.struct(F.lit(1).alias("sign"), F.col("window_end").alias("at"))))
+    return (windows.select("month", ends.alias("_end")).select("month", "_end.*")
+            .withColumn("cut", F.dense_rank().over(Window.orderBy("at"))))  # two rows per target month
 
 
 def trailing_snapshots(ledger: DataFrame, windows: DataFrame, latest_tier: DataFrame) -> DataFrame:
     """Per target month and customer: rows, monetised rows and share (not contribution) of the
     ledger rows inside the month's window, with the customer's current tier.  Customers without
-    a tier are left out.  The windows (one per target month) are broadcast."""
-    buckets = windows.select("month", "window_start", "window_end",
-                             _month_buckets(month_start("window_start"),
-                                            month_start("window_end")).alias("_bucket"))
+    a tier are left out.
+
+    The ends of all windows cut time into stretches.  Each row falls into one stretch and is summed up
+    there per customer; a window's total is the difference between the running totals at its two ends.
+    So no row is repeated for the months that count it, however many these are.  The frames that are
+    broadcast have a few rows per target month.
+    """
+    edges = _window_edges(windows)
+    stretches = (edges.select("cut", "at").distinct()
+                 .withColumns({"until": F.lead("at").over(Window.orderBy("cut")), "last": F.max("cut").over(Window.partitionBy())})
+                 .filter(F.col("until").isNotNull())
+                 .select("cut", "at", "until", "last", F.explode(F.sequence(
+                     month_start("at"), month_start("until"), F.expr("INTERVAL 1 MONTH"))).alias("_bucket")))
     rows = (ledger.filter(F.col("customer_id").isNotNull())
-            .select("customer_id", "event_ts", "is_monetised", "share",
-                    month_start("event_ts").alias("_bucket")))
-    inside = (rows.join(F.broadcast(buckets), "_bucket")
-              .filter(F.col("event_ts").between(F.col("window_start"), F.col("window_end"))))
-    per_customer = (inside.groupBy("month", "customer_id")
-                    .agg(F.count(F.lit(1)).alias("txns"),
-                         F.coalesce(F.sum("is_monetised"), F.lit(0)).cast("bigint")
-                          .alias("monetised_txns"),
-                         as_money(F.coalesce(F.sum("share"), F.lit(0))).alias("gm")))
+            .select("customer_id", "event_ts", "is_monetised", "share", month_start("event_ts").alias("_bucket")))
+    placed = (rows.join(F.broadcast(stretches), "_bucket")
+              .filter((F.col("event_ts") > F.col("at")) & (F.col("event_ts") <= F.col("until"))))
+    sums = placed.groupBy("customer_id", "cut").agg(
+        F.count(F.lit(1)).alias("txns"), F.coalesce(F.sum("is_monetised"), F.lit(0)).alias("monetised_txns"),
+        F.coalesce(F.sum("share"), F.lit(0)).alias("gm"), F.max("last").alias("last"))
+    own = Window.partitionBy("customer_id").orderBy("cut")
+    values = ("txns", "monetised_txns", "gm")
+    # A running total holds at every cut after its stretch, until that of the customer's next stretch.
+    running = (sums.withColumns({c: F.sum(c).over(own) for c in values})
+               .withColumn("last", F.coalesce(F.lead("cut").over(own), "last"))
+               .select("customer_id", *values, F.explode(F.sequence(F.col("cut") + 1, "last")).alias("cut")))
+    per_customer = (running.join(F.broadcast(edges.select("cut", "month", "sign")), "cut").groupBy("month", "customer_id")
+                    .agg(*[F.sum(F.when(F.col("sign") > 0, F.col(c)).otherwise(-F.col(c))).alias(c) for c in values]).filter("txns > 0"))
     return (per_customer.join(latest_tier, "customer_id")
-            .select("month", "customer_id", "tier", "txns", "monetised_txns", "gm"))
+            .select("month", "customer_id", "tier", F.col("txns").cast("bigint").alias("txns"),
+                    F.col("monetised_txns").cast("bigint").alias("monetised_txns"), as_money("gm").alias("gm")))
 
 
 def retained_customers(ledger: DataFrame, targets: DataFrame,
@@ -94,15 +114,18 @@ def retention_status(snapshots: DataFrame, ledger: DataFrame, windows: DataFrame
                     "monetised_txns", "gm"))
 
 
-def tier_summary(status: DataFrame) -> DataFrame:
-    """Per (month, tier, status): customers, transactions, monetised transactions and the exact
-    share sum truncated toward zero.  Status rows are one per (month, customer), so counting
-    rows counts distinct customers."""
+def tier_totals(status: DataFrame) -> DataFrame:
+    """Per (month, tier, status): customers, transactions, monetised transactions and the exact share
+    sum.  Status rows are one per (month, customer), so counting rows counts distinct customers."""
     return (status.groupBy("month", "tier", "status")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.sum("txns").cast("bigint").alias("txns"),
-                 F.sum("monetised_txns").cast("bigint").alias("monetised_txns"),
-                 truncate_money(F.sum("gm")).alias("gm")))
+                 F.sum("monetised_txns").cast("bigint").alias("monetised_txns"), F.sum("gm").alias("gm")))
+
+
+def tier_summary(status: DataFrame) -> DataFrame:
+    """``tier_totals`` with the share sum truncated toward zero."""
+    return tier_totals(status).withColumn("gm", truncate_money("gm"))
 
 
 def current_dashboard(summary: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ class Report:
 
     @cached_property
     def windows(self) -> DataFrame:
-        return retention.snapshot_windows(self.contribution, self.params)
+        return self._keep(retention.snapshot_windows(self.contribution, self.params))
 
     def snapshots(self, frame: str = "rows") -> DataFrame:
         return retention.trailing_snapshots(self.contribution, self.windows,

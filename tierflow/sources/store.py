@@ -6,8 +6,8 @@ All tables are Parquet folders on the cluster's shared file system.
 * ``merge_into`` upserts rows by key into a table divided by a hash bucket of the key.  Only the
   buckets a batch touches are read and rewritten, so a batch costs what it touches, not the size of
   the table.  Merging the same batch twice gives the same table.
-* ``append_batch`` stores one batch of raw rows under its batch id; storing a batch again
-  replaces it, so a replayed batch is never counted twice.
+* ``StoredTables`` holds several tables that change together, and remembers which batches they hold,
+  so that a replayed batch is never counted twice.
 * ``publish`` replaces a small published table whole.  Each publication goes to a new folder and
   a one-line pointer file is switched to it by a rename, so readers see the old table or the new
   one, never a half-written one, and a failed run leaves the previous table in place.
@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from ..session import run_dir
 
 BUCKET = "key_bucket"
-BATCH = "batch_id"
 POINTER = "_CURRENT"
 MANIFEST = "_PARTS"
 PART = "stored_part"
@@ -148,16 +147,57 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return read_parts(spark, path).drop(BUCKET)
 
 
-def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``batch`` as batch ``batch_id`` of the table at ``path``, replacing an earlier copy of
-    the same batch (so a replay changes nothing)."""
-    (batch.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+class StoredTables:
+    """Several tables under one folder, each divided into parts, that change together.
 
+    Changes write new folders and are visible through this object at once.  ``commit`` switches the one
+    manifest that says where every part lies, and records the batch in it.  So readers see all tables
+    before or after a batch, and a run stopped at any point leaves them as they were.
+    """
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows stored by ``append_batch``, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        known = _manifest(spark, path) or {"batches": [], "tables": {}}
+        self.batches, self._tables = known["batches"], known["tables"]
+
+    def read(self, name: str, schema: T.StructType | None = None, parts: Sequence | None = None) -> DataFrame:
+        """The table ``name``, or only those of its parts; without rows and with ``schema`` if there is none yet."""
+        table = self._tables.get(name, {"parts": {}})
+        wanted = table["parts"] if parts is None else {str(p) for p in parts} & table["parts"].keys()
+        folders = [f"{self.path}/{folder}" for part in sorted(wanted) for folder in table["parts"][part]]
+        schema = T.StructType.fromJson(table["schema"]) if "schema" in table else schema
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def replace(self, name: str, df: DataFrame, part: str | None = None, parts: Sequence | None = None) -> DataFrame:
+        """Put ``df`` in place of ``parts`` of the table, or of all of it; ``part`` is the column that divides it."""
+        new = self._write(name, df, part)
+        kept = {} if parts is None else {p: f for p, f in self._parts(name).items() if p not in set(map(str, parts))}
+        self._tables[name] = {"schema": df.schema.jsonValue(), "parts": {**kept, **new}}
+        return self.read(name, parts=parts)
+
+    def append(self, name: str, df: DataFrame, part: str, most_folders: int = 32) -> DataFrame:
+        """Add ``df`` to the table and return it as stored.  Parts in too many folders become one each."""
+        new = self._write(name, df, part)
+        parts = {p: self._parts(name).get(p, []) + new.get(p, []) for p in {*self._parts(name), *new}}
+        self._tables[name] = {"schema": df.schema.jsonValue(), "parts": parts}
+        if scattered := [p for p, folders in parts.items() if len(folders) > most_folders]:
+            self.replace(name, self.read(name, parts=scattered), part, scattered)
+        folders = [f"{self.path}/{folder}" for own in new.values() for folder in own]
+        return self.spark.read.schema(df.schema).parquet(*folders) if folders else self.spark.createDataFrame([], df.schema)
+
+    def commit(self, batch_id: int) -> None:
+        self.batches = [*self.batches, batch_id]
+        _switch(self.spark, f"{self.path}/{MANIFEST}", json.dumps({"batches": self.batches, "tables": self._tables}))
+
+    def _parts(self, name: str) -> dict[str, list[str]]:
+        return self._tables.get(name, {"parts": {}})["parts"]
+
+    def _write(self, name: str, df: DataFrame, part: str | None) -> dict[str, list[str]]:
+        version = f"{name}-{uuid.uuid4().hex}"
+        df.withColumn(PART, F.col(part) if part else F.lit(0)).write.partitionBy(PART).parquet(f"{self.path}/{version}")
+        fs, folder, _ = _fs(self.spark, f"{self.path}/{version}")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        return {n.split("=", 1)[1]: [f"{version}/{n}"] for n in names if n.startswith(f"{PART}=")}
 
 
 def publish(df: DataFrame, path: str) -> str:

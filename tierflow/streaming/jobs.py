@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT, ReportParams
-from ..operators import revenue
-from ..plans.report import Report, published
+from ..operators import retention, revenue
+from ..plans.refresh import refresh_tier_summary
+from ..plans.report import published
 from ..sources import store
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import Tables
 
 
 def read_landing(spark: SparkSession, path: str, table: str,
@@ -120,17 +120,13 @@ def start_tier_dashboard(spark: SparkSession, txns: DataFrame, inputs: str, hist
     """Keep the published dashboard current as transactions arrive; other tables come from
     ``inputs`` and stay fixed.
 
-    The whole transaction history is the state: the corporate-only test, the allocation divisors
-    and each customer's latest tier depend on all of it.  Each micro-batch is stored in the
-    history table under its batch id (a replay replaces it), the report is recomputed over the
-    history, and the dashboard is published whole (readers never see a partial table).
+    Each micro-batch moves the stored tier summary at ``history`` (see ``refresh_tier_summary``, which
+    skips a batch it has taken before), and the dashboard is published whole, so readers never see a
+    partial table.
     """
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        store.append_batch(batch, history, batch_id)
-        tables = Tables(spark, inputs).with_table("transactions",
-                                                  store.read_batches(spark, history))
-        store.publish(Report(spark, inputs, params, tables=tables, cut=True).view("current_dashboard"),
-                      dashboard)
+        summary = refresh_tier_summary(spark, batch, batch_id, inputs, history, params)
+        store.publish(retention.current_dashboard(summary), dashboard)
 
     writer = (txns.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
