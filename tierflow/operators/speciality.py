@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportParams
+from ..functions import month_start
 from .generic import broadcast_if_small, keyed_lookup
 
 
@@ -100,6 +101,40 @@ def speciality_backfill(eligible: DataFrame, practice_spec: DataFrame) -> DataFr
                          .alias("speciality"))
 
 
+def practice_speciality_by_month(txns: DataFrame, relations: DataFrame, directory: DataFrame) -> DataFrame:
+    """practice_id, month and ``held``: the specialities that the practice had then, each with the time
+    it had them (speciality, first, last).
+
+    Nothing dates a doctor's work at a practice, so transactions do: a relation lasts from the first to
+    the last transaction that names it, whatever its status today.  Times are cut to the month, so doctors
+    who were there throughout add one entry per speciality.
+    """
+    lasted = (txns.filter(F.col("relation_id") != 0).groupBy("relation_id")
+              .agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last")))
+    specs = directory.filter(F.col("speciality").isNotNull()).select("doctor_id", "speciality").distinct()
+    months = F.explode(F.sequence(month_start("first"), month_start("last"), F.expr("INTERVAL 1 MONTH")))
+    start = F.col("month").cast("timestamp_ntz")
+    end = F.add_months("month", 1).cast("timestamp_ntz") - F.expr("INTERVAL '0.000001' SECOND")
+    return (relations.select("relation_id", "practice_id", "doctor_id").filter(F.col("practice_id").isNotNull())
+            .join(lasted, "relation_id").join(specs, "doctor_id")
+            .select("practice_id", "speciality", "first", "last", months.alias("month"))
+            .groupBy("practice_id", "month").agg(F.collect_set(F.struct(
+                "speciality", F.greatest("first", start).alias("first"), F.least("last", end).alias("last"))).alias("held")))
+
+
+def speciality_backfill_as_of(eligible: DataFrame, by_month: DataFrame) -> DataFrame:
+    """Transactions without a doctor relation take the speciality their practice had at that moment:
+    the only one, 'Others' for several, null for none; other rows keep theirs."""
+    needs = F.col("relation_id") == 0
+    joined = keyed_lookup(eligible.withColumn("_month", month_start("event_ts")), by_month.withColumnRenamed("month", "_month"),
+                          needs, ["practice_id", "_month"], "txn_id")
+    then = F.array_distinct(F.transform(
+        F.filter("held", lambda h: F.col("event_ts").between(h["first"], h["last"])), lambda h: h["speciality"]))
+    held = F.when(F.size(then) > 1, F.lit("Others")).otherwise(F.get(then, F.lit(0)))
+    return joined.select("txn_id", "event_ts", "practice_id", "relation_id",
+                         F.when(needs, held).otherwise(F.col("speciality")).alias("speciality"))
+
+
 # SQL statements of the speciality steps, for checking the operators on another engine; the
 # tables are visible under their names.
 HELD_SPECIALITIES_SQL = """

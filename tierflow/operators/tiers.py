@@ -55,6 +55,14 @@ def latest_customer_tier(tiers: DataFrame) -> DataFrame:
     return tiers.groupBy("customer_id").agg(F.max_by("tier", "last_txn").alias("tier"))
 
 
+def tier_periods(tiers: DataFrame) -> DataFrame:
+    """How long each customer held a tier: valid_from is the first month of a run of months with the same
+    tier, however far apart they lie, and valid_to that of the next run (null for the latest)."""
+    own = Window.partitionBy("customer_id").orderBy("month")
+    starts = tiers.withColumn("_before", F.lag("tier").over(own)).filter(~F.col("tier").eqNullSafe(F.col("_before")))
+    return starts.select("customer_id", "tier", F.col("month").alias("valid_from"), F.lead("month").over(own).alias("valid_to"))
+
+
 def next_tier_gap(tiers: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
     """What each customer's totals lack for the tier above their current one.
 

@@ -280,6 +280,8 @@ VIEWS = {
     "doctor_directory": lambda r: r.directory,
     "practice_speciality": lambda r: r.practice_spec,
     "speciality_backfill": lambda r: r.backfilled,
+    "speciality_backfill_as_of": lambda r: speciality.speciality_backfill_as_of(
+        r.eligible, speciality.practice_speciality_by_month(r.tables.transactions, r.tables.relations, r.directory)),
     # approximate views for frequent trend checks
     "approx_monthly_active_customers": lambda r: insights.approx_distinct(
         r.tables.transactions.select(F.trunc("event_ts", "month").cast("date").alias("month"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,13 +175,15 @@ class StoredTables:
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": {**kept, **new}}
         return self.read(name, parts=parts)
 
-    def append(self, name: str, df: DataFrame, part: str, most_folders: int = 32) -> DataFrame:
-        """Add ``df`` to the table and return it as stored.  Parts in too many folders become one each."""
+    def append(self, name: str, df: DataFrame, part: str, most_folders: int = 32,
+               compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Add ``df`` to the table and return it as stored.  Parts in too many folders become one each, and
+        ``compact`` may then leave out rows that later ones have made useless."""
         new = self._write(name, df, part)
         parts = {p: self._parts(name).get(p, []) + new.get(p, []) for p in {*self._parts(name), *new}}
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": parts}
         if scattered := [p for p, folders in parts.items() if len(folders) > most_folders]:
-            self.replace(name, self.read(name, parts=scattered), part, scattered)
+            self.replace(name, compact(self.read(name, parts=scattered)), part, scattered)
         folders = [f"{self.path}/{folder}" for own in new.values() for folder in own]
         return self.spark.read.schema(df.schema).parquet(*folders) if folders else self.spark.createDataFrame([], df.schema)
 

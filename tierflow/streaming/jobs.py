@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DEFAULT, ReportParams
-from ..operators import retention, revenue
+from ..operators import retention, revenue, tiers
 from ..plans.refresh import refresh_tier_summary
 from ..plans.report import published
 from ..sources import store
@@ -130,3 +130,56 @@ def start_tier_dashboard(spark: SparkSession, txns: DataFrame, inputs: str, hist
 
     writer = (txns.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
+
+
+# ---- tiers held in the past ------------------------------------------------------------------
+def update_tier_history(batch: DataFrame, batch_id: int, path: str, params: ReportParams = DEFAULT,
+                        buckets: int = 64) -> None:
+    """Add contribution ledger rows to the tier history at ``path``.
+
+    The state is one row per customer and month.  A batch is summed up to such rows before anything else,
+    so a customer with a tenth of all rows is no burden, and appended to the state.  The periods of its
+    customers are then computed from all their months, whichever months the batch brought, and appended as
+    their latest version.  Both tables change together, and a batch given again is skipped.
+    """
+    spark = batch.sparkSession
+    tables = store.StoredTables(spark, path)
+    if batch_id in tables.batches:
+        return
+    bucket = store.key_bucket(["customer_id"], buckets)
+    arrived = tables.append("months", tiers.customer_monthly_metrics(batch).drop("last_txn").withColumn(CUSTOMER_BUCKET, bucket),
+                            CUSTOMER_BUCKET, compact=_month_sums)
+    touched = [r[0] for r in arrived.select(CUSTOMER_BUCKET).distinct().collect()]  # one number a bucket
+    months = _month_sums(tables.read("months", parts=touched).join(arrived.select("customer_id").distinct(), "customer_id", "left_semi"))
+    held = tiers.tier_periods(tiers.customer_monthly_tiers(tiers.customer_rolling_metrics(months, params), params))
+    periods = (held.groupBy("customer_id").agg(F.collect_list(F.struct("tier", "valid_from", "valid_to")).alias("periods"))
+               .withColumns({"version": F.lit(len(tables.batches)), CUSTOMER_BUCKET: bucket}))
+    tables.append("periods", periods, CUSTOMER_BUCKET, compact=_latest_periods)
+    tables.commit(batch_id)
+
+
+CUSTOMER_BUCKET = "customer_bucket"
+
+
+def _month_sums(months: DataFrame) -> DataFrame:
+    values = ("contribution", "txns", "monetised_txns")
+    return (months.groupBy("customer_id", "month", CUSTOMER_BUCKET)
+            .agg(*[F.sum(c).cast(months.schema[c].dataType).alias(c) for c in values]).select(months.columns))
+
+
+def _latest_periods(periods: DataFrame) -> DataFrame:
+    return (periods.groupBy("customer_id", CUSTOMER_BUCKET)
+            .agg(F.max_by("periods", "version").alias("periods"), F.max("version").alias("version")).select(periods.columns))
+
+
+def read_tier_history(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's tier periods: customer_id, tier, valid_from, valid_to (null for the latest)."""
+    return _latest_periods(store.StoredTables(spark, path).read("periods")).select("customer_id", F.inline("periods"))
+
+
+def start_tier_history(ledger: DataFrame, path: str, checkpoint: str, params: ReportParams = DEFAULT,
+                       available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Keep the tier history at ``path`` current as rows of the contribution ledger arrive."""
+    writer = (ledger.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: update_tier_history(batch, batch_id, path, params)))
+    return _trigger(writer, available_now, interval).start()
