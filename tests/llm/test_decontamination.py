@@ -8,9 +8,9 @@ from tierflow.llm import decontamination as dc
 
 def plain_leaks(texts, items):
     """All documents against all items, by the shingles of the whole item."""
-    have = {i: dc.shingles(dc.WORD.findall((t or "").lower())) for i, t in texts.items()}
+    have = {i: [dc.shingles(dc.WORD.findall((t or "").lower()), size) for size in range(1, 6)] for i, t in texts.items()}
     want = {n: dc.shingles(sum(dc.item_words(t), [])) for n, t in items.items()}
-    return {(i, n) for i, h in have.items() for n, w in want.items() if len(w & h) >= 0.8 * len(w)}
+    return {(i, n) for i, h in have.items() for n, w in want.items() if len(w & h[len(next(iter(w))) - 1]) >= 0.8 * len(w)}
 
 
 def tables():
@@ -18,6 +18,7 @@ def tables():
     vocabulary = [f"term{i}" for i in range(800)] + ["the", "of", "and"] * 150
     text = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     items = {n: f"{text(rng.randrange(8, 90))}?\n{text(rng.randrange(1, 12))}" for n in range(120)}
+    items |= {120 + n: f"Rare{n} {text(n % 4)}".strip() for n in range(12)}  # one to four words
     texts = {}
     for i in range(300):
         words = text(rng.randrange(0, 300)).split()
@@ -27,6 +28,8 @@ def tables():
                 item[rng.randrange(len(item))] = "changed"
             at = rng.randrange(len(words) + 1)
             words[at:at] = [w.upper() for w in item[:len(item) if i % 2 else len(item) * 2 // 3]]
+        if i % 11 == 0:
+            words += items[120 + i % 12].lower().split()[:1 + i % 4]
         texts[i] = " ".join(words)
     return texts, items
 
@@ -36,7 +39,7 @@ def test_leaks_match_comparison_of_all_pairs(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     want = plain_leaks(texts, items)
-    assert 30 < len(want) < 100
+    assert 30 < len(want) < 130 and any(n >= 120 for _, n in want)
     for index_bytes in (10**6, 9000):
         found = dc.find_leaks(docs, benchmark, index_bytes=index_bytes).collect()
         assert {(r.doc_id, r.item_id) for r in found} == want

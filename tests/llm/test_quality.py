@@ -91,3 +91,40 @@ def test_sites_move_unclear_documents_and_sparse_sites_hardly_do(spark):
     assert found[5001].quality < found[5002].quality < found[5000].quality
     mean = sum(r.p_text for r in found.values()) / len(found)
     assert abs(found[5002].p_host - mean) < 0.02 < abs(found[5001].p_host - mean)
+
+
+def plain_weight(groups):
+    """``groups``: for each parent, lists of the probabilities of its groups."""
+    flat = [g for parent in groups for g in parent]
+    within = sum(sum((p - sum(g) / len(g)) ** 2 for p in g) for g in flat) / sum(len(g) - 1 for g in flat)
+    around = room = 0
+    for parent in groups:
+        everyone = sum(parent, [])
+        around += sum(len(g) * (sum(g) / len(g) - sum(everyone) / len(everyone)) ** 2 for g in parent)
+        room += len(everyone) - sum(len(g) ** 2 for g in parent) / len(everyone)
+    spread = (around - (len(flat) - len(groups)) * within) / room
+    return min(1000, max(1, within / spread)) if spread > 0 else 1000
+
+
+def test_site_probabilities_match_plain_counting(spark, monkeypatch):
+    rng = random.Random(5)
+    rates = {"a": (0.8, 0.7, 0.9), "b": (0.2, 0.5), "c": (0.6,)}
+    rows = [(h, str(k), min(0.99, max(0.01, rng.gauss(rate, 0.15)))) for h, own in rates.items() for k, rate in enumerate(own) for _ in range(30 + 9 * k)]
+    docs = spark.createDataFrame([(i, "", h, p, x) for i, (h, p, x) in enumerate(rows)], "doc_id long, text string, source string, lang string, p double")
+    monkeypatch.setattr(site_quality, "document_evidence", lambda docs, model, host, path: docs.selectExpr("doc_id", "source host", "lang path", "p"))
+    own = {h: [[x for a, b, x in rows if (a, b) == (h, str(k))] for k in range(len(own))] for h, own in rates.items()}
+    for_host, for_path = plain_weight([[sum(g, []) for g in own.values()]]), plain_weight(list(own.values()))
+    mean = sum(x for *_, x in rows) / len(rows)
+    for r in site_quality.classify(docs, None).collect():
+        h, path, p = rows[r.doc_id]
+        host, section = sum(own[h], []), own[h][int(path)]
+        p_host = (sum(host) - p + for_host * mean) / (len(host) - 1 + for_host)
+        p_path = (sum(section) - p + for_path * p_host) / (len(section) - 1 + for_path)
+        odds = p / (1 - p) * p_path / (1 - p_path) / (mean / (1 - mean))
+        assert max(abs(r.p_host - p_host), abs(r.p_path - p_path), abs(r.quality - odds / (1 + odds))) < 1e-6
+
+
+def test_sections_that_are_like_their_hosts_lean_on_them(spark):
+    rows = [(h, float(s), n) for h, s, n in [("a", 90, 100), ("a", 90, 100), ("b", 10, 100), ("b", 10, 100)]]
+    groups = spark.createDataFrame([(s, s * s / n + 5, float(n), 2 * s, 2.0 * n) for _, s, n in rows], "s double, q double, n double, all_s double, all_n double")
+    assert site_quality._strength(groups) == site_quality.STRENGTH[1]

@@ -17,9 +17,7 @@ TEXTS = ["", " ", "  a  b ", "Don't stop, e.g. at 3.5%. \n\n Or: ... now!", "a\x
 
 
 def tokenizer(name):
-    t = Tokenizer.from_file(path(name))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(path(name))
 
 
 def path(name):
@@ -31,7 +29,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     rng = random.Random(4)
     mixed = ["".join(rng.choice(["the", " ", " ", "Word", "Σ", "İx", ".", ",", "\n", "é", "'s", "12", "\t", "!", "%%", "\xa0", "x", "́", "$"])
                      for _ in range(rng.randrange(60))) for _ in range(3000)]
-    texts = TEXTS + mixed
+    texts = TEXTS + mixed + [f"{t[:9]}<|endoftext|>{t[9:]}" for t in mixed[:200]]
     whole = tokenizer(name)
     cached = WordTokens(read_definition(path(name)), words_kept=500)
     for text in texts:
@@ -132,7 +130,26 @@ def test_sections_get_each_token_once(spark, rule):
     assert token_spans.section_tokens(no_documents(spark), path(FILES[0])).count() == 0
 
 
+def plain_owner(start, end, sections, rule):
+    shared = [min(end if rule == "most" else start + 1, b) - max(start, a) for a, b in sections]
+    return shared.index(max(shared)) if shared and max(shared) > 0 else -1
+
+
+@pytest.mark.parametrize("rule", ["first", "most"])
+def test_tokens_go_to_the_section_that_plain_counting_gives(rule):
+    rng = random.Random(11)
+    for _ in range(500):
+        length = rng.randrange(1, 40)
+        tokens = sorted({0, *(rng.randrange(length) for _ in range(rng.randrange(9)))})
+        cuts = sorted(rng.sample(range(length + 1), min(length + 1, 2 * rng.randrange(5))))
+        sections = list(zip(cuts[::2], cuts[1::2]))
+        owners = [plain_owner(a, b, sections, rule) for a, b in zip(tokens, [*tokens[1:], length])]
+        found = token_spans.attribute(np.array(tokens), length, sections, rule).tolist()
+        assert {s: n for s, _, _, n in found if n} == {s: owners.count(s) for s in owners}, (tokens, sections)
+
+
 def test_tokens_across_a_boundary_follow_the_rule():
+    assert token_spans.attribute(np.array([0]), 8, [(0, 2), (2, 3), (3, 8)], "most").tolist() == [[0, 0, 2, 0], [1, 2, 3, 0], [2, 3, 8, 1]]
     tokens = np.array([0, 4, 9])  # spans 0-4, 4-9, 9-12
     sections = [(0, 6), (6, 12)]
     assert token_spans.attribute(tokens, 12, sections, "first").tolist() == [[0, 0, 6, 2], [1, 6, 12, 1]]

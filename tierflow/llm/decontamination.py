@@ -134,8 +134,8 @@ class Index:
         out = []
         for n in sorted(found):
             item_id, question, answer = self.items[n]
-            whole = shingles(question + answer)
-            if len(whole & have) >= overlap * len(whole):
+            whole, size = shingles(question + answer), len(question) + len(answer)
+            if len(whole & (have if size >= SHINGLE_WORDS else shingles(words, size))) >= overlap * len(whole):
                 out.append((item_id, _held(question, have, words), _held(answer, have, words)))
         return out
 
@@ -152,7 +152,7 @@ def _held(part: list[str], have: set, words: list[str]) -> float:
 def build_indexes(benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> Iterator[Index]:
     """Indexes over all items of ``benchmark`` (item_id, text), each of about ``index_bytes`` bytes of them.
 
-    Items with fewer than five words can't prove a leak and are left out, repeated rows count once.
+    Items without a word are left out, repeated rows count once.
     """
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
              .where("text IS NOT NULL").distinct())
@@ -160,7 +160,7 @@ def build_indexes(benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> Itera
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         split = [(r["item_id"], *item_words(r["text"])) for r in sorted(rows, key=lambda r: (str(r["item_id"]), r["text"]))]
-        yield Index([s for s in split if len(s[1]) + len(s[2]) >= SHINGLE_WORDS])
+        yield Index([s for s in split if s[1] or s[2]])
 
 
 LEAKS = "doc_id long, item_id long, question_overlap double, answer_overlap double"
@@ -173,7 +173,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = OVERLAP,
     Every passage of 64 words, one each 32 words, is a query against the index of item parts.  All
     items with a part that reaches ``score`` of its own BM25 score are retrieved, without a limit
     on their number, and hold as leaked if the document has at least ``overlap`` of the five-word
-    shingles of question and answer together.  Both overlaps are returned.  Case and punctuation
+    shingles of question and answer together; an item of fewer words must stand in the document word
+    for word.  Both overlaps are returned.  Case and punctuation
     don't matter.  A null or empty text holds nothing, an empty benchmark gives no rows, a repeated
     document row gives its leaks again.
 
@@ -203,7 +204,7 @@ def _search(index, overlap: float, score: float):
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, overlap: float = OVERLAP, score: float = SCORE,
                  index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, as ``find_leaks`` finds them; all
-    columns stay."""
+    columns stay, as do null and empty texts and repeated rows of clean documents."""
     for index in build_indexes(benchmark, index_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 

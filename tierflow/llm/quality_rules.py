@@ -170,7 +170,7 @@ def train_on(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
 
 
 RULED = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, " \
-        "base_failed boolean, quality double, kept boolean"
+        "base_failed boolean, kept boolean, quality double"
 
 
 def _rule(text: str, model: Classifier | None, keep_from: float) -> tuple:
@@ -179,8 +179,8 @@ def _rule(text: str, model: Classifier | None, keep_from: float) -> tuple:
     plain = words.chars[words.chars < 128]
     failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * n
     good = None if model is None else float(1 / (1 + np.exp(-model.log_odds(words))))
-    return (n, words.word_chars, int(SYMBOLS[plain].sum()), repeated_lines(text), repeated, failed, good,
-            not failed and (good is None or good >= keep_from))
+    return (n, words.word_chars, int(SYMBOLS[plain].sum()), repeated_lines(text), repeated, failed,
+            not failed and (good is None or good >= keep_from), good)
 
 
 def apply_rules(docs: DataFrame, model: Classifier | None, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -195,7 +195,7 @@ def apply_rules(docs: DataFrame, model: Classifier | None, keep_from: float = KE
         for part in text_slices(batches):
             rows = [_rule(t or "", model, keep_from) for t in part.column("text").to_pylist()]
             names = [c.split()[0] for c in RULED.split(", ")]
-            kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.bool_()]
+            kinds = [pa.int64()] * 5 + [pa.bool_(), pa.bool_(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names)
 
@@ -203,10 +203,11 @@ def apply_rules(docs: DataFrame, model: Classifier | None, keep_from: float = KE
 
 
 def keep_good(docs: DataFrame, model: Classifier | None, keep_from: float = KEEP_FROM) -> DataFrame:
-    """``docs`` without the documents that ``apply_rules`` rejects; all columns stay."""
+    """``docs`` without the documents that ``apply_rules`` rejects, null and empty texts among them; all
+    columns and repeated rows stay, an empty table gives no rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            yield part.filter(pa.array([_rule(t or "", model, keep_from)[-1] for t in part.column("text").to_pylist()],
+            yield part.filter(pa.array([_rule(t or "", model, keep_from)[-2] for t in part.column("text").to_pylist()],
                                        pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -35,13 +35,24 @@ def _log_odds(p):
     return F.ln(p / (1 - p))
 
 
-def _strength(mean, groups: DataFrame):
-    """The weight of the prior over the groups' rates, by moments: the less the rates differ beyond
-    chance, the more documents a group needs to move away from the mean."""
-    excess = F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - mean, 2)) - F.count(F.lit(1)) * mean * (1 - mean)
-    spread = excess / F.greatest(F.sum("n") - F.sum(F.col("n") * F.col("n")) / F.sum("n"), F.lit(1.0))
-    limit = F.when(spread > 1e-9, mean * (1 - mean) / spread - 1).otherwise(F.lit(STRENGTH[1]))
-    return groups.agg(F.greatest(F.lit(STRENGTH[0]), F.least(F.lit(STRENGTH[1]), F.coalesce(limit, F.lit(STRENGTH[1])))))
+def _strength(groups: DataFrame) -> float:
+    """The weight of the prior over the groups' rates, in documents, by moments.
+
+    ``groups`` has n documents with the sums s and q of their probabilities and squared probabilities,
+    and all_s and all_n, the sums over the parent that a group is drawn towards.  The weight is the
+    variance within groups over that of the groups' rates around their parents: the less the rates
+    differ beyond chance, the more documents a group needs to move away from its parent.
+    """
+    rows, parents = F.sum("n") - F.count(F.lit(1)), F.sum(F.col("n") / F.col("all_n"))
+    sums = groups.agg(
+        rows.alias("rows"), F.sum(F.col("q") - F.col("s") * F.col("s") / F.col("n")).alias("within"),
+        F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - F.col("all_s") / F.col("all_n"), 2)).alias("around"),
+        (F.count(F.lit(1)) - parents).alias("free"), (F.sum("n") - F.sum(F.col("n") * F.col("n") / F.col("all_n"))).alias("room")).first()
+    if not sums["rows"] or sums["room"] < 1e-6:
+        return STRENGTH[1]
+    within = max(0.0, sums["within"] / sums["rows"])
+    spread = (sums["around"] - sums["free"] * within) / sums["room"]
+    return min(STRENGTH[1], max(STRENGTH[0], within / spread)) if spread > 1e-9 else STRENGTH[1]
 
 
 def classify(docs: DataFrame, model: Classifier | None, host: str = "source", path: str = "lang",
@@ -56,16 +67,17 @@ def classify(docs: DataFrame, model: Classifier | None, host: str = "source", pa
     repeated rows count as often as they occur.
 
     Sites are summed up in grouped aggregates with one small row a section, so a site that holds a
-    third of all documents costs no more than others; three numbers reach the driver.
+    third of all documents costs no more than others; a dozen numbers reach the driver.
     """
     scored = keep(document_evidence(docs, model, host, path), "evidence")
-    sections = keep(scored.groupBy("host", "path").agg(F.sum("p").alias("s"), F.count(F.lit(1)).cast("double").alias("n")),
-                    "sections")
-    hosts = sections.groupBy("host").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    sections = keep(scored.groupBy("host", "path").agg(F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("q"),
+                                                         F.count(F.lit(1)).cast("double").alias("n")), "sections")
+    hosts = sections.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("s", "q", "n")])
     total = hosts.agg(F.sum("s"), F.sum("n")).first()
     mean = min(1 - 1e-6, max(1e-6, total[0] / total[1])) if total[1] else 0.5
-    for_host, for_path = (_strength(F.lit(mean), groups).first()[0] for groups in (hosts, sections))
     sites = sections.join(hosts.select("host", F.col("s").alias("host_s"), F.col("n").alias("host_n")), "host")
+    for_host = _strength(hosts.select("*", F.lit(total[0]).alias("all_s"), F.lit(total[1]).alias("all_n")))
+    for_path = _strength(sites.withColumnsRenamed({"host_s": "all_s", "host_n": "all_n"}))
     p_host = (F.col("host_s") - F.col("p") + for_host * mean) / (F.col("host_n") - 1 + for_host)
     p_path = (F.col("s") - F.col("p") + for_path * F.col("p_host")) / (F.col("n") - 1 + for_path)
     odds = _log_odds(F.col("p")) + _log_odds(F.col("p_path")) - _log_odds(F.lit(mean))

@@ -68,9 +68,10 @@ def attribute(tokens: np.ndarray, length: int, sections: list[tuple[int, int]],
     ends = np.maximum(np.append(tokens[1:], length), tokens + 1) if len(tokens) else tokens
     owner = np.searchsorted(spans[:, 0], tokens, "right") - 1
     if rule == "most":
-        reach = np.searchsorted(spans[:, 0], ends, "left") - 1 - owner
+        first = owner
+        reach = np.searchsorted(spans[:, 0], ends, "left") - 1 - first
         for k in range(1, int(reach.max(initial=0)) + 1):
-            later = np.minimum(owner + 1, len(spans) - 1)
+            later = np.minimum(first + k, len(spans) - 1)
             owner = np.where(_shared(spans, later, tokens, ends) > _shared(spans, owner, tokens, ends), later, owner)
         inside = _shared(spans, owner, tokens, ends) > 0
     else:

@@ -63,12 +63,12 @@ class WordTokens:
     Byte-level and word-level BPE never merge across the white space between words, nor between a
     letter and the signs after it.  Texts are cut there and each distinct word is encoded once.
     The result equals encoding the whole text.  Texts with white space other than SPACE are encoded
-    whole.  Strings of special tokens count as ordinary text.
+    whole, as are those that hold the string of a special token, which becomes that token.
     """
 
     def __init__(self, definition: str, words_kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_space = len(self._encode("a  a").ids) > 2
         self.lowers_case = self._encode("AN É").ids == self._encode("an é").ids
         self.model = self.tokenizer.model
@@ -80,6 +80,9 @@ class WordTokens:
     def _encode(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
+    def _needs_whole(self, text: str) -> bool:
+        return RARE_SPACE.search(text) is not None or any(token in text for token in self.special)
+
     def _merge(self, word: str) -> list[int]:
         """The ids of a plain word straight from the BPE model."""
         word = word.lower() if self.lowers_case else word
@@ -104,7 +107,7 @@ class WordTokens:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if RARE_SPACE.search(text):
+        if self._needs_whole(text):
             return np.array(self._encode(text).ids, "<u4").tobytes()
         return b"".join(map(self.ids.__getitem__, self._words(text)))
 
@@ -113,7 +116,7 @@ class WordTokens:
         word among them is looked up once."""
         heads, rests = [], []
         for text in texts:
-            if RARE_SPACE.search(text) or (INNER_SPACE.search(text) if self.keeps_space else "Σ" in text):
+            if self._needs_whole(text) or (INNER_SPACE.search(text) if self.keeps_space else "Σ" in text):
                 head, rest = self.encode(text), None
             elif self.keeps_space:
                 first, space, rest = text.partition(" ")
@@ -137,7 +140,7 @@ class WordTokens:
 
     def token_starts(self, text: str) -> np.ndarray:
         """The position of the first character of each token, in code points."""
-        if not self.keeps_space or RARE_SPACE.search(text):
+        if not self.keeps_space or self._needs_whole(text):
             return np.array([s for s, _ in self._encode(text).offsets], np.int64)
         words = self._words(text)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
