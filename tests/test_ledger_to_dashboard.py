@@ -49,7 +49,7 @@ def test_billed_months_without_revenue_take_their_relations_rate_first(spark):
     relations = spark.createDataFrame([(r, 9, r, "LIVE") for r in (1, 2, 3)], "relation_id long, practice_id long, doctor_id long, status string")
     found = {(r[1], r[2]): r[4] for r in rows(ledger.billed_allocation_rates(counts, revenue, relations))}
     assert found == {(1, JUL): 100, (1, AUG): 300, (1, SEP): 200, (2, JUL): 600, (3, JUL): 300}
-    assert {r[4] for r in rows(ledger.billed_allocation_rates(counts, revenue, relations, as_written=True))} == {None}
+    assert {r[4] for r in rows(ledger.billed_allocation_rates(counts, revenue, relations, ReportParams(unmended_billed_rates=True)))} == {None}
 
 
 def test_contribution_is_share_less_unit_cost(spark):

@@ -28,3 +28,8 @@ def test_payment_filters_reach_scan(spark, small):
     assert "PushedFilters: [IsNotNull(is_cancelled), IsNotNull(is_refund), " \
            "EqualTo(is_cancelled,0), EqualTo(is_refund,0)" in plan or \
            ("EqualTo(is_cancelled,0)" in plan and "EqualTo(is_refund,0)" in plan)
+
+
+def test_ledger_reads_the_transactions_three_times(spark, small):
+    plan = Report(spark, small).view("allocated_ledger")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [txn_id") == 3

@@ -64,6 +64,8 @@ class ReportParams:
     countries: tuple = (1, 8, 15)
     window_months: int = 12
     live_status: str = "LIVE"
+    #: Leave billed rates empty, as the report did when it still divided the month, not the amount.
+    unmended_billed_rates: bool = False
     tier_rules: tuple = field(default=TIER_RULES)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 
 def repair_header(names: Iterable[str]) -> list[str]:
     """Usable, unique column names for a sheet header.
@@ -86,7 +88,10 @@ def surrogate_id(df: DataFrame, name: str, prefix: str, buckets: int = 4096) ->
 
 
 def with_global_stat(df: DataFrame, stat: Column, name: str) -> DataFrame:
-    """Attach a whole-table statistic (a one-row aggregate) to every row."""
+    """Attach a whole-table statistic (a one-row aggregate) to every row.
+
+    ``df`` is read twice, so it is stored first and whatever gives it runs once."""
+    df = materialize(df)
     return df.crossJoin(F.broadcast(df.agg(stat.alias(name))))
 
 

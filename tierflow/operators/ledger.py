@@ -53,6 +53,16 @@ def program_txn_counts(eligible: DataFrame, program: str, keys: tuple[str, ...])
             .agg(F.count(F.lit(1)).alias("txns")))
 
 
+def allocation_counts(eligible: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+    """The counts of both programmes in one pass: program, practice_id, relation_id (null for clinic
+    rows, which no relation divides), month and txns."""
+    rows = eligible.filter(F.col("program").isin(params.clinic_program, params.billed_program)
+                           & (F.col("is_monetised") == 1) & F.col("practice_id").isNotNull())
+    relation = F.when(F.col("program") == params.billed_program, F.col("relation_id"))
+    return (rows.groupBy("program", "practice_id", relation.alias("relation_id"), month_start("event_ts").alias("month"))
+            .agg(F.count(F.lit(1)).alias("txns")))
+
+
 def clinic_txn_counts(eligible: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
     return program_txn_counts(eligible, params.clinic_program, ("practice_id",))
 
@@ -80,20 +90,19 @@ def live_relations(relations: DataFrame, params: ReportParams = DEFAULT) -> Data
 
 
 def billed_allocation_rates(counts: DataFrame, billed_revenue: DataFrame, relations: DataFrame,
-                            params: ReportParams = DEFAULT, as_written: bool = False) -> DataFrame:
+                            params: ReportParams = DEFAULT) -> DataFrame:
     """Share per billed transaction of each (practice_id, relation_id, month) group.
 
     Bill revenue of a (practice, doctor) reaches every live relation of that pair.  A group with
     revenue gets revenue / transactions; the others take the mean rate of their relation's
-    groups, and then the mean over all groups after that first fill.  ``as_written=True``
-    reproduces the original report, which divided the month instead of the amount, so every
-    rate and both fallbacks are null.
+    groups, and then the mean over all groups after that first fill.  With the parameter
+    ``unmended_billed_rates`` every rate is null.
     """
     live = live_relations(relations, params).select("practice_id", "doctor_id", "relation_id")
     revenue = (billed_revenue.join(live, ["practice_id", "doctor_id"])
                .select("practice_id", "relation_id", "month", "revenue"))
     groups = counts.join(revenue, ["practice_id", "relation_id", "month"], "left")
-    if as_written:
+    if params.unmended_billed_rates:
         groups = groups.withColumn("rate", F.lit(None).cast(MONEY))
     else:
         groups = groups.withColumn("rate", _rate("revenue", "txns"))
@@ -218,6 +227,44 @@ def practice_relation_coverage(billed_revenue: DataFrame, relations: DataFrame,
             .agg(F.count(F.lit(1)).alias("months"), as_money(F.sum("revenue")).alias("revenue")))
 
 
+def _times(amount: str, count: Column) -> Column:
+    """A product that keeps all twelve decimals, for amounts below 10**14."""
+    return F.col(amount).cast("decimal(26,12)") * count.cast("decimal(10,0)")
+
+
+def revenue_allocation_bridge(billed_revenue: DataFrame, billed_rates: DataFrame, clinic_revenue: DataFrame,
+                              clinic_rates: DataFrame, relations: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+    """Per month and programme, what lies between the revenue and the share that transactions got.
+
+    Revenue is lost where no transaction can take it, and repeated for each further relation of a practice
+    and doctor that takes it too; fallback rates make up a share for groups without revenue.  So revenue
+    - lost + repeated + made_up = allocated.  Missing rates and sums count as 0.
+    """
+    live = live_relations(relations, params).select("practice_id", "doctor_id", "relation_id")
+    paths = {  # how revenue rows reach groups, by the keys of both
+        "clinic": (clinic_revenue, clinic_rates, ["practice_id", "month"], clinic_revenue),
+        "billed": (billed_revenue, billed_rates, ["practice_id", "relation_id", "month"],
+                   billed_revenue.join(live, ["practice_id", "doctor_id"])),
+    }
+    parts = []
+    for program, (revenue, rates, keys, path) in paths.items():
+        own = [c for c in revenue.columns if c != "revenue"]
+        reached = path.join(rates.select(*keys), keys).groupBy(*own).agg(F.count(F.lit(1)).alias("_groups"))
+        rows = revenue.join(reached, own, "left").withColumn("_groups", F.coalesce("_groups", F.lit(0)))
+        amount = _times("rate", F.col("txns"))
+        given = rates.join(path.select(*keys).distinct().withColumn("_paid", F.lit(True)), keys, "left")
+        parts.append(rows.select(
+            "month", F.lit(program).alias("program"), "revenue", F.when(F.col("_groups") == 0, F.col("revenue")).alias("lost"),
+            F.when(F.col("_groups") > 1, _times("revenue", F.col("_groups") - 1)).alias("repeated")))
+        parts.append(given.select("month", F.lit(program).alias("program"), F.when(F.col("_paid").isNull(), amount).alias("made_up"),
+                                  amount.alias("allocated")))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part, allowMissingColumns=True)
+    return union.groupBy("month", "program").agg(*[
+        as_money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in ("revenue", "lost", "repeated", "made_up", "allocated")])
+
+
 def relation_live_duplicates(relations: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
     """(practice, doctor) pairs with two or more live relations, which double billed revenue."""
     return (live_relations(relations, params).groupBy("practice_id", "doctor_id")

@@ -46,10 +46,10 @@ def _window_edges(windows: DataFrame) -> DataFrame:
             .withColumn("cut", F.dense_rank().over(Window.orderBy("at"))))  # two rows per target month
 
 
-def trailing_snapshots(ledger: DataFrame, windows: DataFrame, latest_tier: DataFrame) -> DataFrame:
+def trailing_snapshots(ledger: DataFrame, windows: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per target month and customer: rows, monetised rows and share (not contribution) of the
-    ledger rows inside the month's window, with the customer's current tier.  Customers without
-    a tier are left out.
+    ledger rows inside the month's window, with the customer's tier.  ``tiers`` has one per customer, or
+    one per customer and month.  Customers without a tier are left out.
 
     The ends of all windows cut time into stretches.  Each row falls into one stretch and is summed up
     there per customer; a window's total is the difference between the running totals at its two ends.
@@ -77,7 +77,7 @@ def trailing_snapshots(ledger: DataFrame, windows: DataFrame, latest_tier: DataF
                .select("customer_id", *values, F.explode(F.sequence(F.col("cut") + 1, "last")).alias("cut")))
     per_customer = (running.join(F.broadcast(edges.select("cut", "month", "sign")), "cut").groupBy("month", "customer_id")
                     .agg(*[F.sum(F.when(F.col("sign") > 0, F.col(c)).otherwise(-F.col(c))).alias(c) for c in values]).filter("txns > 0"))
-    return (per_customer.join(latest_tier, "customer_id")
+    return (per_customer.join(tiers, [c for c in ("month", "customer_id") if c in tiers.columns])
             .select("month", "customer_id", "tier", F.col("txns").cast("bigint").alias("txns"),
                     F.col("monetised_txns").cast("bigint").alias("monetised_txns"), as_money("gm").alias("gm")))
 
@@ -140,6 +140,27 @@ def current_dashboard(summary: DataFrame) -> DataFrame:
             .withColumn("gm", gm).select(*DASHBOARD_COLUMNS))
 
 
+def dashboard_restatement(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Customers and share of each month, tier and status in two summaries, 0 where one has no such row:
+    ``then`` with the tiers that customers held at the time, ``now`` with those they hold today."""
+    rows = None
+    for summary, side in ((then, "then"), (now, "now")):
+        part = summary.select("month", "tier", "status", *[F.col(c).alias(f"{c}_{side}") for c in ("customers", "gm")])
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy("month", "tier", "status").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("customers_then", "gm_then", "customers_now", "gm_now")])
+
+
+def dashboard_impact(dashboard: DataFrame, original: DataFrame) -> DataFrame:
+    """Two dashboards side by side: customers, txns and gm of the first, then those of the second as
+    original_*, 0 where one has no such row.  Both hold a few rows."""
+    values = ("customers", "txns", "gm")
+    rows = dashboard.select("month", "tier", "status", *values).unionByName(
+        original.select("month", "tier", "status", *[F.col(c).alias(f"original_{c}") for c in values]), allowMissingColumns=True)
+    return rows.groupBy("month", "tier", "status").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in (*values, *[f"original_{c}" for c in values])])
+
+
 def dashboard_history(summary: DataFrame) -> DataFrame:
     """The summary of every target month beside the change from the month before it.
 

@@ -16,12 +16,12 @@ ROLLING = {"contribution": "contribution_12m", "txns": "txns_12m",
            "monetised_txns": "monetised_txns_12m"}
 
 
-def customer_monthly_metrics(contribution: DataFrame) -> DataFrame:
-    """Per (customer_id, month column): contribution (null-free sum, 0 if none), rows and
-    monetised rows.  ``last_txn`` is the month's latest (event_ts, txn_id), which decides the
+def customer_monthly_metrics(contribution: DataFrame, *also: str) -> DataFrame:
+    """Per (customer_id, month column), and the columns ``also``: contribution (null-free sum, 0 if none),
+    rows and monetised rows.  ``last_txn`` is the month's latest (event_ts, txn_id), which decides the
     customer's current tier without joining the tiers back onto the ledger."""
     return (contribution.filter(F.col("customer_id").isNotNull() & F.col("month").isNotNull())
-            .groupBy("customer_id", "month")
+            .groupBy("customer_id", "month", *also)
             .agg(as_money(F.coalesce(F.sum("contribution"), F.lit(0))).alias("contribution"),
                  F.count(F.lit(1)).alias("txns"),
                  F.coalesce(F.sum("is_monetised"), F.lit(0)).cast("bigint").alias("monetised_txns"),
@@ -55,6 +55,27 @@ def latest_customer_tier(tiers: DataFrame) -> DataFrame:
     return tiers.groupBy("customer_id").agg(F.max_by("tier", "last_txn").alias("tier"))
 
 
+def tiers_held(contribution: DataFrame, windows: DataFrame, params: ReportParams = DEFAULT) -> DataFrame:
+    """The tier that each customer held at the end of each window, from the rows up to then: month (of the
+    window), customer_id and tier.
+
+    Rows are summed up once, per customer, month and the first window that they lie before the end of.
+    Only these sums are repeated for later windows.  The list of windows has one entry a target month.
+    """
+    ends = windows.agg(F.array_sort(F.collect_list(F.struct("window_end", F.col("month").alias("target")))).alias("_ends"))
+    first = F.size(F.filter("_ends", lambda e: e["window_end"] < F.col("event_ts")))
+    placed = (contribution.select("customer_id", "month", "event_ts", "txn_id", "contribution", "is_monetised")
+              .crossJoin(F.broadcast(ends)).withColumn("_first", first).filter(F.col("_first") < F.size("_ends")).drop("_ends"))
+    sums = customer_monthly_metrics(placed, "_first").crossJoin(F.broadcast(ends))
+    later = F.explode(F.slice("_ends", F.col("_first") + 1, F.size("_ends"))).alias("_end")
+    monthly = (sums.select("customer_id", "month", *ROLLING, "last_txn", later)
+               .groupBy("_end.target", "customer_id", "month")
+               .agg(*[F.sum(c).alias(c) for c in ROLLING], F.max("last_txn").alias("last_txn")))
+    held = customer_monthly_tiers(rolling_sums(monthly, ["target", "customer_id"], "month", ROLLING, params.window_months), params)
+    return (held.groupBy(F.col("target"), "customer_id").agg(F.max_by("tier", "last_txn").alias("tier"))
+            .withColumnRenamed("target", "month"))
+
+
 def tier_periods(tiers: DataFrame) -> DataFrame:
     """How long each customer held a tier: valid_from is the first month of a run of months with the same
     tier, however far apart they lie, and valid_to that of the next run (null for the latest)."""

@@ -18,6 +18,7 @@ REUSING_LEDGER = frozenset({
     "trailing_snapshots", "retention_status", "tier_summary", "dashboard_history", "current_dashboard",
     "calendar_tier_dashboard", "approx_tier_customers_by_month", "city_tier_distribution",
     "lapsed_customers_by_tier", "channel_lifetime_value", "practice_margin_ranking",
+    "billed_allocation_impact", "dashboard_restatement", "acquisition_tags", "channel_acquisition_cost",
 })
 
 

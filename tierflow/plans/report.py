@@ -12,6 +12,7 @@ reliable checkpoint in the cluster's shared folder.
 
 from __future__ import annotations
 
+import dataclasses
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,13 +104,20 @@ class Report:
     def billed_counts(self) -> DataFrame:
         return ledger.billed_txn_counts(self.eligible, self.params)
 
+    @cached_property
+    def allocation_counts(self) -> DataFrame:
+        """One row per group that shares revenue, stored: both programmes' rates read it."""
+        return materialize(ledger.allocation_counts(self.eligible, self.params))
+
     @cached_property
     def clinic_rates(self) -> DataFrame:
-        return ledger.clinic_allocation_rates(self.clinic_counts, self.clinic_revenue)
+        counts = self.allocation_counts.filter(F.col("program") == self.params.clinic_program)
+        return ledger.clinic_allocation_rates(counts.drop("program", "relation_id"), self.clinic_revenue)
 
     @cached_property
     def billed_rates(self) -> DataFrame:
-        return ledger.billed_allocation_rates(self.billed_counts, self.billed_revenue,
+        counts = self.allocation_counts.filter(F.col("program") == self.params.billed_program)
+        return ledger.billed_allocation_rates(counts.drop("program"), self.billed_revenue,
                                               self.tables.relations, self.params)
 
     @cached_property
@@ -117,6 +125,11 @@ class Report:
         return ledger.allocate_ledger(self.eligible, self.clinic_rates, self.billed_rates,
                                       self.params)
 
+    @cached_property
+    def moments(self) -> DataFrame:
+        """The ledger's rows by customer and time alone, for steps that read them twice."""
+        return self._keep(self.allocated.select("txn_id", "customer_id", "event_ts"))
+
     @cached_property
     def contribution(self) -> DataFrame:
         return self._keep(ledger.contribution_ledger(self.allocated, self.tables.unit_costs,
@@ -151,9 +164,22 @@ class Report:
     def summary(self, frame: str = "rows") -> DataFrame:
         return retention.tier_summary(self.status(frame))
 
+    def summary_then(self) -> DataFrame:
+        """The summary with the tier that customers held at the end of each target month."""
+        held = tiers.tiers_held(self.contribution, self.windows, self.params)
+        snapshots = retention.trailing_snapshots(self.contribution, self.windows, held)
+        return retention.tier_summary(retention.retention_status(snapshots, self.contribution, self.windows, self.params))
+
     def dashboard(self, frame: str = "rows") -> DataFrame:
         return retention.current_dashboard(self.summary(frame))
 
+    def before_mending(self) -> Report:
+        """The same report with empty billed rates, sharing what these don't change."""
+        other = Report(self.spark, params=dataclasses.replace(self.params, unmended_billed_rates=True),
+                       tables=self.tables, cut=self._cut)
+        other.eligible, other.allocation_counts, other.clinic_rates = self.eligible, self.allocation_counts, self.clinic_rates
+        return other
+
     # ---- specialities --------------------------------------------------------------------
     @cached_property
     def held(self) -> DataFrame:
@@ -218,6 +244,8 @@ VIEWS = {
     "allocated_ledger": lambda r: r.allocated,
     "unallocated_clinic_revenue": lambda r: ledger.unallocated_clinic_revenue(r.clinic_revenue,
                                                                               r.clinic_counts),
+    "revenue_allocation_bridge": lambda r: ledger.revenue_allocation_bridge(
+        r.billed_revenue, r.billed_rates, r.clinic_revenue, r.clinic_rates, r.tables.relations, r.params),
     "practice_relation_coverage": lambda r: ledger.practice_relation_coverage(
         r.billed_revenue, r.tables.relations, r.params),
     "relation_live_duplicates": lambda r: ledger.relation_live_duplicates(r.tables.relations,
@@ -241,7 +269,7 @@ VIEWS = {
     "ledger_stats": lambda r: quality.ledger_stats(r.tables.transactions),
     "latest_month_rows": lambda r: quality.latest_month_rows(r.tables.transactions),
     # customers
-    "acquisition_tags": lambda r: insights.acquisition_tags(r.allocated),
+    "acquisition_tags": lambda r: insights.acquisition_tags(r.moments),
     "customer_txn_sequence": lambda r: insights.customer_txn_sequence(r.eligible),
     "channel_acquisition_cost": lambda r: insights.channel_acquisition_cost(r.contribution),
     "channel_lifetime_value": lambda r: insights.channel_lifetime_value(r.contribution),
@@ -273,6 +301,8 @@ VIEWS = {
     "lapsed_customers_by_tier": lambda r: retention.lapsed_customers_by_tier(r._keep(r.snapshots())),
     "dashboard_history": lambda r: retention.dashboard_history(r.summary()),
     "current_dashboard": lambda r: r.dashboard(),
+    "dashboard_restatement": lambda r: retention.dashboard_restatement(r.summary_then(), r.summary()),
+    "billed_allocation_impact": lambda r: retention.dashboard_impact(r.dashboard(), r.before_mending().dashboard()),
     "calendar_tier_dashboard": lambda r: r.dashboard("calendar"),
     # specialities
     "speciality_popularity": lambda r: r.popularity,

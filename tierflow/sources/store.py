@@ -202,6 +202,11 @@ class StoredTables:
         return {n.split("=", 1)[1]: [f"{version}/{n}"] for n in names if n.startswith(f"{PART}=")}
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace the text file at ``path`` whole; readers see the old text or the new one."""
+    _switch(spark, path, text)
+
+
 def publish(df: DataFrame, path: str) -> str:
     """Replace the published table at ``path`` with ``df``; returns the new version's folder."""
     spark = df.sparkSession
