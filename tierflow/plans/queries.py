@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .report import VIEWS, Report
 
 # Steps that read the contribution ledger in several branches (windows, snapshots, earlier
-# activity, latest tiers).  Their plans cut the eligible and contribution ledgers once with a
-# reliable checkpoint instead of recomputing bill cleaning and allocation in every branch.
+# activity, latest tiers).  Their plans store the contribution ledger once
+# instead of recomputing bill cleaning and allocation in every branch.
 REUSING_LEDGER = frozenset({
     "trailing_snapshots", "retention_status", "tier_summary", "dashboard_history", "current_dashboard",
     "calendar_tier_dashboard", "approx_tier_customers_by_month", "city_tier_distribution",

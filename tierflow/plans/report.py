@@ -5,9 +5,9 @@ frame once, on first use, from the operators.  Each public method returns a Data
 published shape (money as double), so the same object serves the whole batch job, a single
 step of it, or one of the checks built beside it.
 
-Nothing is computed until an action runs.  Frames that several later steps read (the eligible
-ledger, the contribution ledger) can be cut from their lineage with ``cut``, which writes a
-reliable checkpoint in the cluster's shared folder.
+Little is computed until an action runs: only the small tables behind the allocation rates are stored
+when they are first needed.  The contribution ledger, which several later steps read, is stored too
+with ``cut``.  All go to the cluster's shared folder.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ class Report:
     # ---- ledger --------------------------------------------------------------------------
     @cached_property
     def eligible(self) -> DataFrame:
-        return self._keep(ledger.eligible_transactions(self.tables.transactions, self.params))
+        return ledger.eligible_transactions(self.tables.transactions, self.params)
 
     @cached_property
     def clinic_counts(self) -> DataFrame:

@@ -69,13 +69,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a DataFrame that several branches of a plan reuse.
+    """Compute a DataFrame that several branches of a plan reuse once, and read it from then on.
 
-    Uses a reliable checkpoint in the shared folder, which survives the loss of executors.
-    Without a shared folder on a cluster this fails, as ``shared_dir`` does.
+    It is written to a new Parquet folder under the shared folder, so it survives the loss of executors,
+    later steps read only the columns they need, and Spark knows its size.  The folder stays, as the
+    frame returned reads it lazily.  Without a shared folder on a cluster this fails, as ``shared_dir`` does.
     """
-    spark = df.sparkSession
-    shared = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
