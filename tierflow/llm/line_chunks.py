@@ -101,7 +101,7 @@ def _ambiguous(docs: DataFrame, shared: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(pieces, pa.binary())], ["hash", "piece"])
 
     wanted = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("wanted"))
-    return (_texts(docs).join(wanted, "doc_id").select("text", "wanted").mapInArrow(fetch, "hash long, piece binary")
+    return (_texts(docs).join(wanted.hint("merge"), "doc_id").select("text", "wanted").mapInArrow(fetch, "hash long, piece binary")
             .distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("hash"))
 
 
@@ -142,7 +142,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
             columns[at] = pa.array(left, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return (docs.join(gone, docs["doc_id"] == gone[key], "left").drop(key)
+    # Joined in the same way at every size: what goes grows with the corpus, so it is never broadcast.
+    return (docs.join(gone.hint("merge"), docs["doc_id"] == gone[key], "left").drop(key)
             .mapInArrow(cut, docs.schema))
 
 
