@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.odd_rows import no_documents, odd_documents
 from tierflow.llm import paragraphs as pg
@@ -107,6 +108,44 @@ def test_bounds_follow_the_words_around_them():
     assert np.diff(sorted(cuts[0])).min() > 10
 
 
+def test_distinct_shingles_match_sets():
+    rng = random.Random(8)
+    for _ in range(50):
+        shingles = np.array([rng.randrange(30) for _ in range(40)], np.uint64)
+        first = np.array([0, 3, 20])
+        end = np.array([44, 15, 44])
+        want = [len(set(shingles[a:b - 4].tolist())) for a, b in zip(first, end)]
+        assert pg.distinct_shingles(shingles, first, end).tolist() == want
+
+
+def test_only_candidates_too_different_in_size_are_left_out():
+    rng = random.Random(9)
+    bits = pg.MOST_SIZE.bit_length()
+    for cut in (1, 3, 1000):
+        size_of = {i: rng.choice([5, 6, 7, 30, 36, 200, pg.MOST_SIZE]) for i in range(300)}
+        rows = sorted((rng.randrange(-40, 40) << bits | size_of[i], i) for i in [*range(300), *range(0, 300, 3)] for _ in "ab")
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[k:k + cut])], ["bucket", "id"])
+                   for k in range(0, len(rows), cut)]
+        kept = {}
+        for batch in pg.near_in_size(batches, 0.8):
+            for bucket, i in zip(*(c.to_pylist() for c in batch.columns)):
+                assert i not in kept.setdefault(bucket, set())
+                kept[bucket].add(i)
+        together = {(a, b) for ids in kept.values() for a in ids for b in ids if a < b}
+        members = {}
+        for bucket, i in rows:
+            members.setdefault(bucket >> bits, set()).add(i)
+        close = {(a, b) for ids in members.values() for a in ids for b in ids
+                 if a < b and min(size_of[a], size_of[b]) >= 0.8 * max(size_of[a], size_of[b])}
+        assert close <= together and {i for pair in close for i in pair} == {i for ids in kept.values() for i in ids}
+
+
+def test_equal_lines_of_a_few_words_are_found(spark):
+    rows = [(1, "only four words here\nfirst"), (2, "second\nonly four  words here"), (3, "only four words there")]
+    found = pg.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 0, 4, 1, False), (2, 1, 5, 1, True)]
+
+
 def test_odd_rows(spark):
     found = pg.repeated_paragraphs(odd_documents(spark, [(8, "five words are just enough"), (9, "five words are just enough")]))
     assert sorted(tuple(r) for r in found.collect() if r.doc_id > 7) == [(8, 0, 5, 8, False), (9, 0, 5, 8, True)]

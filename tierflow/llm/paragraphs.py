@@ -21,6 +21,8 @@ HASHES = 16
 REACH = 10
 PASSAGE_WORDS = 51
 WINDOW_WORDS = 15
+#: The low bits of a bucket hold the number of shingles, up to this one.
+MOST_SIZE = (1 << 12) - 1
 
 
 def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL, hashes: int = HASHES) -> tuple[int, int]:
@@ -123,6 +125,18 @@ def _bands(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, bands: int,
     return (keys ^ keys >> np.uint64(30)) * SPREAD
 
 
+def distinct_shingles(shingles: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How many different shingles each paragraph has."""
+    last = end - SHINGLE_WORDS + 1
+    order = np.argsort(shingles, kind="stable")
+    again = shingles[order[1:]] == shingles[order[:-1]]
+    if not again.any():
+        return last - first
+    before = np.full(len(shingles), -1)
+    before[order[1:][again]] = order[:-1][again]
+    return np.array([np.count_nonzero(before[a:b] < a) for a, b in zip(first.tolist(), last.tolist())], np.int64)
+
+
 def jaccard_from(similarity: float):
     """The test of ``bucket_links`` for paragraphs: exact Jaccard of their shingle sets."""
     def similar(items: list[bytes]):
@@ -150,12 +164,14 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     ``docs`` needs doc_id and text.  Returns one row for each such paragraph: doc_id, first_word and
     end_word (its words are those from first_word up to end_word), cluster_id (the smallest doc_id
     in its group) and removed (false for the one paragraph of the group to keep, the first in the
-    document with the smallest doc_id, and for those that overlap it).  Paragraphs of fewer than five words have no shingle and are
-    left alone.  Null texts and rows without a doc_id are ignored; repeated rows repeat each other.
-
-    Equal paragraphs become one row before bands are joined.  Lines and their parts that share a band
-    are linked if the exact Jaccard similarity of their five-word shingles is at least ``similarity``,
-    and linked ones form a group.  A line that is similar only to its own part is no repeat.
+    document with the smallest doc_id, and for those that overlap it).  Paragraphs of fewer than five
+    words have no shingle and are grouped with equal ones only.  Null texts and rows without a doc_id
+    are ignored; repeated rows repeat each other.
+
+    Lines and their parts that share a band are linked if the exact Jaccard similarity of their
+    five-word shingles is at least ``similarity``, and linked ones form a group.  Paragraphs move with
+    their shingles only if a different one of their bucket is near enough in size to be similar, which
+    a line and its own parts rarely are.  A line that is similar only to its own part is no repeat.
     """
     bands, rows = tune_bands(similarity)
     texts = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -165,7 +181,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
         for part in text_slices(batches):
             ids, found = part.column("doc_id").to_pylist(), []
             for text in part.column("text").to_pylist():
-                words, first, end, key = text_paragraphs(text, SHINGLE_WORDS)
+                words, first, end, key = text_paragraphs(text, 1)
                 start, run_key = windows(words)
                 found.append((np.append(first, start), np.append(end, start + WINDOW_WORDS), np.append(key, run_key).view(np.int64)))
             first, end, key = (np.concatenate(c) for c in zip(*found))
@@ -179,7 +195,9 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
             for text in part.column("text").to_pylist():
                 words, first, end, key = text_paragraphs(text, SHINGLE_WORDS)
                 if len(first):
-                    keys.append(_bands(shingle_hashes(words), first, end, bands, rows))
+                    shingles = shingle_hashes(words)
+                    size = np.minimum(distinct_shingles(shingles, first, end), MOST_SIZE).astype(np.uint64)
+                    keys.append(_bands(shingles, first, end, bands, rows) & ~np.uint64(MOST_SIZE) | size)
                     ids.append(key)
             if keys:
                 key = np.concatenate(ids)
@@ -202,33 +220,33 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY) -> Data
                         items.append(runs[a:b - SHINGLE_WORDS + 1].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(items, pa.binary())], ["id", "item"])
 
+    near = (texts.mapInArrow(band, "bucket long, id long")
+            .repartition(F.shiftright("bucket", MOST_SIZE.bit_length())).sortWithinPartitions("bucket", "id")
+            .mapInArrow(lambda batches: near_in_size(batches, similarity), "bucket long, id long"))
+    near = keep(_different_buckets(keep(near, "buckets")), "candidates")
+
     found = keep(texts.mapInArrow(find, "doc_id long, first_word int, end_word int, paragraph long"), "paragraphs")
-    distinct = found.groupBy("paragraph").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("n"),
-        F.max("first_word").alias("start"), F.min("end_word").alias("stop"))
-    # Buckets with different paragraphs only: equal ones have the same least and greatest id.
-    keys = texts.mapInArrow(band, "bucket long, id long")
-    crowded = (keys.repartition("bucket").sortWithinPartitions("bucket", "id")
-               .mapInArrow(_crowded, "bucket long, id long"))
-    crowded = keep(_different_buckets(keep(crowded, "buckets")), "crowded")
-    wanted = (crowded.select(F.col("id").alias("paragraph")).distinct().join(distinct, "paragraph")
-              .groupBy(F.col("least").alias("doc_id")).agg(F.collect_list("paragraph").alias("wanted")))
-    items = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(fetch, "id long, item binary")
-    items = items.dropDuplicates(["id"])
-    linked = components(bucket_links(crowded.join(items, "id").select("bucket", "id", "item"), jaccard_from(similarity)))
+    # Paragraphs that occur once and resemble no other are left out before anything else moves.
+    known = found.groupBy("paragraph").agg(F.min("doc_id").alias("least"), (F.count(F.lit(1)) > 1).alias("again"))
+    ids = near.select(F.col("id").alias("paragraph"), F.lit(True).alias("near")).distinct()
+    known = keep(known.join(ids, "paragraph", "left").where("again OR near"), "known")
+    wanted = known.where("near").groupBy(F.col("least").alias("doc_id")).agg(F.collect_list("paragraph").alias("wanted"))
+    items = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(fetch, "id long, item binary").dropDuplicates(["id"])
+    linked = components(bucket_links(near.join(items, "id").select("bucket", "id", "item"), jaccard_from(similarity)))
     # The smallest of each group too, so that paragraphs without a repeat can be left out here.
     linked = linked.unionByName(linked.select(F.col("component").alias("node"), "component")).distinct()
-    groups = (distinct.join(linked, distinct.paragraph == linked.node, "left").where("n > 1 OR component IS NOT NULL")
-              .select("paragraph", "least", "most", "n", "start", "stop", F.coalesce("component", "paragraph").alias("component")))
-    sizes = (groups.groupBy("component").agg(F.min("least").alias("cluster_id"), F.max("most").alias("most"), F.max("n").alias("n"),
-                                               F.max("start").alias("start"), F.min("stop").alias("stop"))
-             .where("n > 1 OR most > cluster_id OR start >= stop").select("component", "cluster_id"))
-    named = keep(found.join(groups.join(sizes, "component").select("paragraph", "component", "cluster_id"), "paragraph"),
-                 "clusters")
-    first = (named.where("doc_id = cluster_id").groupBy("component")
-             .agg(F.min(F.col("first_word") * F.lit(1 << 32) - F.col("end_word")).alias("kept"))
-             .select("component", F.pmod(-F.col("kept"), F.lit(1 << 32)).alias("kept_end")))
-    return (named.join(first, "component")
+    groups = (known.join(linked, known.paragraph == linked.node, "left").where("again OR component IS NOT NULL")
+              .select("paragraph", "again", F.coalesce("component", "paragraph").alias("component")))
+
+    # Joined in the same way at every size; both joins start from files, so a hot group can be split.
+    named = keep(found.join(keep(groups, "groups").hint("merge"), "paragraph").drop("paragraph"), "named")
+    kept = F.min(F.struct("doc_id", "first_word", (-F.col("end_word")).alias("back"))).alias("kept")
+    clusters = (named.groupBy("component")
+                .agg(kept, F.max("doc_id").alias("most"), F.max("again").alias("again"),
+                     F.max("first_word").alias("start"), F.min("end_word").alias("stop"))
+                .where("again OR most > kept.doc_id OR start >= stop")
+                .select("component", F.col("kept.doc_id").alias("cluster_id"), (-F.col("kept.back")).alias("kept_end")))
+    return (named.join(keep(clusters, "clusters").hint("merge"), "component")
             .select("doc_id", "first_word", "end_word", "cluster_id",
                     ((F.col("doc_id") != F.col("cluster_id")) | (F.col("first_word") >= F.col("kept_end"))).alias("removed")))
 
@@ -241,20 +259,30 @@ def _different_buckets(members: DataFrame) -> DataFrame:
     return members.join(once, "bucket").select("bucket", "id")
 
 
-def _crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by bucket and id, one row for each id in buckets with different ids."""
-    bucket = last = None
-    mixed = False
+def near_in_size(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by bucket and id, one for each id with a neighbour that may be similar to it.
+
+    Sets can be that similar only if the smaller has at least this share of the larger one's size.
+    The ids of a bucket come in order of size, so where two neighbours lie further apart the bucket
+    is divided: nothing before is similar to anything behind.  Sizes from MOST_SIZE on count as equal.
+    """
+    bits = MOST_SIZE.bit_length()
+    bucket = ids = np.zeros(0, np.int64)
+    run, linked = np.int64(0), False  # of the last row so far, which waits for the one after it
     for batch in batches:
-        out: list[tuple[int, int]] = []
-        for key, item in zip(batch.column(0).to_numpy().tolist(), batch.column(1).to_numpy().tolist()):
-            if key != bucket:
-                bucket, last, mixed = key, item, False
-            elif item != last:
-                if not mixed:
-                    out.append((key, last))
-                    mixed = True
-                out.append((key, item))
-                last = item
-        keys, ids = zip(*out) if out else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64())], ["bucket", "id"])
+        bucket = np.concatenate([bucket, batch.column(0).to_numpy()])
+        ids = np.concatenate([ids, batch.column(1).to_numpy()])
+        if not len(ids):
+            continue
+        new = np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (ids[1:] != ids[:-1])])
+        bucket, ids = bucket[new], ids[new]
+        size = bucket & MOST_SIZE
+        near = (bucket[1:] >> bits == bucket[:-1] >> bits) & (size[:-1] >= similarity * size[1:] - 1e-6)
+        before = np.concatenate([[linked], near])
+        start = np.maximum.accumulate(np.where(np.concatenate([[False], ~near]), np.arange(len(ids)), 0))
+        runs = np.where((start == 0) & linked, run, bucket[start])
+        out = before[:-1] | near
+        yield pa.RecordBatch.from_arrays([pa.array(runs[:-1][out]), pa.array(ids[:-1][out])], ["bucket", "id"])
+        bucket, ids, run, linked = bucket[-1:], ids[-1:], runs[-1], bool(before[-1])
+    if linked:
+        yield pa.RecordBatch.from_arrays([pa.array([int(run)], pa.int64()), pa.array(ids)], ["bucket", "id"])
