@@ -35,6 +35,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     for text in texts:
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
     assert WordTokens(read_definition(path(name))).encode_all(texts) == [cached.encode(text) for text in texts]
+    assert WordTokens(read_definition(path(name)), words_kept=50).encode_all(texts) == [cached.encode(text) for text in texts]
     assert cached.encode_all([]) == [] and cached.encode_all(["", "a"]) == [b"", cached.encode("a")]
     for text in texts[:600]:
         starts = [s for s, _ in whole.encode(text, add_special_tokens=False).offsets]

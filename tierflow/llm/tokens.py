@@ -19,15 +19,18 @@ RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u202
 #: Words with the white space before them, as byte-level tokenizers divide it.
 SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Words that normalizers leave as they are but for their case, and that no pattern splits.
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 #: A word of letters with signs after it, where tokenizers cut.
-SIGNED_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#*$%&|<>]+)")
+SIGNS = ".,;:!?#*$%&|<>"
+SIGNED_WORD = re.compile(f"( ?[{LETTERS}]+)([{SIGNS}]+)")
 #: A space that does not begin a word but lies inside or at the end of a longer gap.
 INNER_SPACE = re.compile(f"[{SPACE}] (?![^{SPACE}])")
 #: Byte-level BPE writes these bytes as the characters from 256 on, in their order.
 HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 BYTE_CHARS = {byte: 256 + n for n, byte in enumerate(HIDDEN_BYTES)}
 BLANK = chr(BYTE_CHARS[ord(" ")])
+LINE_END = chr(BYTE_CHARS[ord("\n")])
 WORDS_KEPT = 800_000
 #: Bytes of text to pass to ``encode_all`` at a time: more texts share more words.
 ENCODED_CHARS = 8_000_000
@@ -50,12 +53,16 @@ class Known(dict):
             found = b"".join([self[part] for part in parts])
         else:
             found = array("I", self.find(word)).tobytes()
-        if len(self) >= self.most:
-            for late in list(islice(reversed(self), self.most // 2)):
-                del self[late]
+        self.make_room()
         self[word] = found
         return found
 
+    def make_room(self, words: int = 1) -> None:
+        """Forget words if so many more would be too many."""
+        if len(self) + words > self.most:
+            for late in list(islice(reversed(self), self.most // 2)):
+                del self[late]
+
 
 class WordTokens:
     """Encodes texts with a `tokenizers` file.
@@ -85,9 +92,23 @@ class WordTokens:
 
     def _merge(self, word: str) -> list[int]:
         """The ids of a plain word straight from the BPE model."""
-        word = word.lower() if self.lowers_case else word
-        word = word.replace(" ", BLANK) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
-        return [t.id for t in self.model.tokenize(word)]
+        return [t.id for t in self.model.tokenize(self._model_text(word))]
+
+    def _model_text(self, text: str) -> str:
+        """Plain words as the BPE model has them."""
+        text = text.lower() if self.lowers_case else text
+        if text.isascii():
+            return text.replace(" ", BLANK).replace("\n", LINE_END)
+        return text.encode().decode("latin-1").translate(BYTE_CHARS)
+
+    def _learn(self, words: list[str]) -> None:
+        """Look up many plain words at once."""
+        self.ids.make_room(len(words))
+        tokenize = self.model.tokenize
+        ascii_words, others = [w for w in words if w.isascii()], [w for w in words if not w.isascii()]
+        for some in (ascii_words, others):
+            for word, written in zip(some, self._model_text("\n".join(some)).split(LINE_END)):
+                self.ids[word] = array("I", [t.id for t in tokenize(written)]).tobytes()
 
     def _word(self, word: str) -> list[int]:
         return self._merge(word) if self.direct and PLAIN_WORD.fullmatch(word) else self._encode(word).ids
@@ -113,7 +134,7 @@ class WordTokens:
 
     def encode_all(self, texts: Sequence[str]) -> list[bytes]:
         """``encode`` of each text, for many texts at once: they are split by Arrow, and each distinct
-        word among them is looked up once."""
+        word among them is looked up once, without the signs after it."""
         heads, rests = [], []
         for text in texts:
             if self._needs_whole(text) or (INNER_SPACE.search(text) if self.keeps_space else "Σ" in text):
@@ -128,9 +149,7 @@ class WordTokens:
         rests = pa.array(rests, pa.string())
         split = pc.split_pattern(rests, " ") if self.keeps_space else pc.ascii_split_whitespace(rests)
         words = split.flatten().dictionary_encode()
-        before = " " if self.keeps_space else ""
-        known = pa.array([self.ids[before + word] for word in words.dictionary.to_pylist()], pa.binary())
-        found = known.take(words.indices)
+        found = self._word_ids(words.dictionary, " " if self.keeps_space else "").take(words.indices)
         _, places, ids = found.buffers()
         if not len(found) or ids is None:
             return heads
@@ -138,6 +157,22 @@ class WordTokens:
         ids = memoryview(ids)
         return [head + ids[a:b] if b > a else head for head, a, b in zip(heads, ends, ends[1:])]
 
+    def _word_ids(self, words: pa.Array, before: str) -> pa.Array:
+        """The ids of different words, each with ``before`` in front."""
+        bare = pc.utf8_rtrim(words, characters=SIGNS)
+        signed = pc.and_(pc.less(pc.binary_length(bare), pc.binary_length(words)),
+                         pc.match_substring_regex(bare, f"^[{LETTERS}]+$"))
+        heads = pc.if_else(signed, bare, words).dictionary_encode()
+        distinct = [before + head for head in heads.dictionary.to_pylist()]
+        if self.direct:
+            plain = pc.match_substring_regex(heads.dictionary, f"^[{LETTERS}]+$").to_pylist()
+            self._learn([word for word, p in zip(distinct, plain) if p and word not in self.ids])
+        ids = pa.array([self.ids[word] for word in distinct], pa.binary()).take(heads.indices)
+        signs = pc.replace_substring_regex(words.filter(signed), f"^[{LETTERS}]+", "").dictionary_encode()
+        tails = pa.array([self.ids[tail] for tail in signs.dictionary.to_pylist()], pa.binary()).take(signs.indices)
+        joined = pc.binary_join_element_wise(ids.filter(signed), tails, pa.scalar(b"", pa.binary()))
+        return pc.replace_with_mask(ids, signed, joined)
+
     def token_starts(self, text: str) -> np.ndarray:
         """The position of the first character of each token, in code points."""
         if not self.keeps_space or self._needs_whole(text):
