@@ -164,10 +164,13 @@ class WordTokens:
                          pc.match_substring_regex(bare, f"^[{LETTERS}]+$"))
         heads = pc.if_else(signed, bare, words).dictionary_encode()
         distinct = [before + head for head in heads.dictionary.to_pylist()]
+        found = list(map(self.ids.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
         if self.direct:
-            plain = pc.match_substring_regex(heads.dictionary, f"^[{LETTERS}]+$").to_pylist()
-            self._learn([word for word, p in zip(distinct, plain) if p and word not in self.ids])
-        ids = pa.array([self.ids[word] for word in distinct], pa.binary()).take(heads.indices)
+            self._learn([distinct[i] for i in new if PLAIN_WORD.fullmatch(distinct[i])])
+        for i in new:
+            found[i] = self.ids[distinct[i]]
+        ids = pa.array(found, pa.binary()).take(heads.indices)
         signs = pc.replace_substring_regex(words.filter(signed), f"^[{LETTERS}]+", "").dictionary_encode()
         tails = pa.array([self.ids[tail] for tail in signs.dictionary.to_pylist()], pa.binary()).take(signs.indices)
         joined = pc.binary_join_element_wise(ids.filter(signed), tails, pa.scalar(b"", pa.binary()))

@@ -180,14 +180,15 @@ def read_documents(spark, path: str) -> DataFrame:
     their place in the whole corpus."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            ids, ends = _matrix(row).decode(), row["doc_ends"]
-            starts = [0, *ends[:-1]]
-            for k in range(0, len(ends), 1000):
-                part = slice(k, k + 1000)
-                cut = [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[part], ends[part])]
+            ids, bounds = _matrix(row).decode(), np.array([0, *row["doc_ends"]])
+            for k in range(0, len(bounds) - 1, 1000):
+                part = bounds[k:k + 1001]
+                cut = pa.Array.from_buffers(pa.binary(), len(part) - 1, [
+                    None, pa.py_buffer(((part - part[0]) * 4).astype(np.int32)),
+                    pa.py_buffer(ids[part[0]:part[-1]].astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"][part], pa.int64()), pa.array(cut, pa.binary()),
-                     pa.array([row["shard"]] * len(cut), pa.int64()), pa.array(starts[part], pa.int64())],
+                    [pa.array(row["doc_ids"][k:k + 1000], pa.int64()), cut,
+                     pa.array([row["shard"]] * len(cut), pa.int64()), pa.array(part[:-1], pa.int64())],
                     ["doc_id", "ids", "shard", "inner"])
 
     return _shards(spark, path).mapInArrow(decode, "doc_id long, ids binary, shard long, inner long")
