@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.store import path_exists
+from ..operators.generic import broadcast_if_small
+from ..sources.store import path_exists, stage, unstage
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,10 @@ RULES = (
 )
 
 SPAN = "array<struct<start:int,end:int>>"
+#: So many hashes of 32 bytes are broadcast at most; beyond that, texts are joined with them by a shuffle.
+BROADCAST_BLOBS = 500_000
+#: Places over which the rows of one content are spread when they get their findings.
+SPREAD = 16
 LEDGER = f"blob binary, kind string, version int, spans {SPAN}"
 
 
@@ -79,30 +84,62 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     rows = versions.select(F.struct(*names).alias("name") if names else F.lit(0).alias("name"),
                            F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("blob", F.unhex(F.sha2("text", 256)))
-    new = rows.select("blob", "text").dropDuplicates(["blob"])
     if path_exists(spark, ledger):
-        known = (_read(spark, ledger).groupBy("blob")
-                 .agg(F.collect_set(F.concat_ws(":", "kind", "version")).alias("known")))
-        new = new.join(known, "blob", "left").withColumn("known", F.coalesce("known", F.array().cast("array<string>")))
+        unseen, staged = stage(_unseen(rows, ledger, rules), "unseen")
+        _scan(rows.join(broadcast_if_small(unseen, BROADCAST_BLOBS), "blob"), ledger, rules)
+        unstage(spark, staged)
     else:
-        new = new.withColumn("known", F.array().cast("array<string>"))
-    entries = F.array(*(F.when(~F.array_contains("known", f"{r.kind}:{r.version}"), F.struct(
+        _scan(rows.withColumn("missing", F.array(*map(_rule_version, rules))), ledger, rules)
+    return _join_findings(rows, ledger, rules).select(*(F.col("name")[c].alias(c) for c in names), "findings")
+
+
+def _rule_version(rule: Rule) -> Column:
+    return F.lit(f"{rule.kind}:{rule.version}")
+
+
+def _unseen(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
+    """Contents with the rule versions that have not scanned them.  Only hashes are shuffled for this."""
+    known = (_read(rows.sparkSession, ledger).groupBy("blob")
+             .agg(F.collect_set(F.concat_ws(":", "kind", "version")).alias("known")))
+    missing = F.array_except(F.array(*map(_rule_version, rules)), F.coalesce("known", F.array().cast("array<string>")))
+    return (rows.select("blob").distinct().join(known, "blob", "left")
+            .select("blob", missing.alias("missing")).where(F.size("missing") > 0))
+
+
+def _scan(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> None:
+    """Scan each content once by its missing rule versions and add the results to the ledger."""
+    entries = F.array(*(F.when(F.array_contains("missing", _rule_version(r)), F.struct(
         F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), find_spans(F.col("text"), r).alias("spans")))
         for r in rules))
-    (new.where(F.size(F.array_except(F.array(*(F.lit(f"{r.kind}:{r.version}") for r in rules)), "known")) > 0)
+    (rows.select("blob", "text", "missing").dropDuplicates(["blob"])
      .select("blob", F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
      .select("blob", "e.kind", "e.version", "e.spans").write.mode("append").option("compression", "zstd").parquet(ledger))
 
+
+def _join_findings(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
+    """``rows`` with the findings in their contents.
+
+    One content may have a large share of all rows, so these are spread over ``SPREAD`` places by their
+    names.  The findings go to each place; contents without any, which are most, need none.
+    """
     order = F.create_map(*(F.lit(x) for n, r in enumerate(rules) for x in (r.kind, n)))
     current = F.array(*(F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules))
     spans = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), order[F.col("kind")].alias("rank"),
                                                     s["end"].alias("end"), F.col("kind").alias("kind")))
-    findings = (_read(spark, ledger).where(F.array_contains(current, F.struct("kind", "version")))
-                .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_set(spans))).alias("found")))
-    out = (rows.select("name", "blob").join(findings, "blob")
-           .withColumn("findings", F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
-                                                                          s["end"].alias("end")))))
-    return out.select(*(F.col("name")[c].alias(c) for c in names), "findings")
+    found = (_read(rows.sparkSession, ledger)
+             .where(F.array_contains(current, F.struct("kind", "version")) & (F.size("spans") > 0))
+             .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_set(spans))).alias("found"))
+             .select("blob", F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
+                                                                    s["end"].alias("end"))).alias("findings")))
+
+    def place(number: Column) -> Column:
+        return F.concat("blob", F.unhex(F.lpad(F.hex(number), 2, "0"))).alias("place")
+
+    places = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("number")
+    found = found.select("blob", "findings", places).select(place(F.col("number")), "findings")
+    own = F.pmod(F.xxhash64(F.col("name").cast("string")), F.lit(SPREAD))
+    return (rows.select("name", place(own)).join(found, "place", "left")
+            .withColumn("findings", F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))))
 
 
 def _read(spark, ledger: str) -> DataFrame:
