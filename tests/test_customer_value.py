@@ -41,6 +41,24 @@ def test_churn_follows_earlier_behaviour_and_nothing_later(spark):
     assert rows(insights.churn_risk_scores(spark.createDataFrame([], schema))) == []
 
 
+def test_forecasts_follow_recent_activity_and_nothing_later(spark):
+    # Customers below 50 bring 10 every month; the others brought 60 once, in the first month of a half-year.
+    regular = [(c, at(m, 3, y), 10) for c in range(50) for y in (2023, 2024, 2025) for m in range(1, 13) if (y, m) < (2025, 7)]
+    once = [(50 + c, at(m, 3, y), 60) for c in range(200) for y, m in [((2023, 7), (2024, 1), (2024, 7), (2025, 1))[c % 4]]]
+    schema = "txn_id long, customer_id long, event_ts timestamp_ntz, share decimal(18,6)"
+    given = [(n, c, t, Decimal(s)) for n, (c, t, s) in enumerate([*regular, *once, (None, at(5), 10), (999, at(5), 10)])]
+    given += given[:400] + [(-1, 50 + 3, at(1, 4), None)]
+    txns, placeholder = spark.createDataFrame(given, schema), spark.createDataFrame([(999,)], "customer_id long")
+    found = dict(rows(insights.customer_value_forecast(txns, placeholder)))
+    assert len(found) == 50 + 100 and 999 not in found
+    assert min(found[c] for c in range(50)) > 50 and max(s for c, s in found.items() if c >= 50) < 15
+    later = txns.union(spark.createDataFrame([(10**6 + c, c, at(8), Decimal(500)) for c in range(50, 400)], schema))
+    assert dict(rows(insights.customer_value_forecast(later, placeholder))) == pytest.approx(found)
+    one = spark.createDataFrame([(1, 1, at(6), Decimal(5))], schema)
+    assert rows(insights.customer_value_forecast(one, placeholder)) == [(1, 0.0)]
+    assert rows(insights.customer_value_forecast(one.limit(0), placeholder)) == []
+
+
 def test_practices_rank_within_their_speciality(spark):
     day = at(6, 15)
     contribution = spark.createDataFrame(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import as_money, month_start, shift_months
+from ..session import materialize
 from .generic import month_index
 from .ledger import ELIGIBLE_TRANSACTIONS_SQL
 
@@ -142,6 +143,48 @@ def churn_risk_scores(txns: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1), ho
             .select("customer_id", "churn_risk"))
 
 
+def customer_value_forecast(txns: DataFrame, placeholders: DataFrame, cutoff: dt.date = dt.date(2025, 7, 1), horizon: int = 6,
+                            learn_from: tuple[int, ...] = (6, 9, 12), half_life: int = 40) -> DataFrame:
+    """The share that each customer active in the year before ``cutoff`` will bring in the ``horizon``
+    months from it.
+
+    A customer's activity is the number of their transactions in that year, each worth half as much for
+    every ``half_life`` days since.  A straight line from activity to later share is fitted to earlier
+    cutoffs, ``learn_from`` months before this one (at least ``horizon``), so that nothing from the cutoff
+    on is read.  Past share itself is left out: few large amounts govern it, and these do not recur.
+    Forecasts are never negative; without any earlier customers they are 0.
+
+    Copies of a txn_id count once.  ``placeholders`` lists customer_ids to leave out, each with at least a
+    hundredth of all rows, so at most a hundred.
+    """
+    day = F.lit(cutoff)
+    rows = (txns.select("txn_id", "customer_id", "event_ts", "share")
+            .filter(F.col("customer_id").isNotNull() & (F.col("event_ts") < day.cast("timestamp_ntz")))
+            .join(F.broadcast(placeholders.select("customer_id")), "customer_id", "left_anti")
+            .dropDuplicates(["txn_id"]))
+
+    def state(back: int) -> tuple[Column, Column]:
+        """Activity before the cutoff ``back`` months ago, and the share after it."""
+        then = F.add_months(day, -back)
+        start, middle, end = (F.add_months(then, m).cast("timestamp_ntz") for m in (-12, 0, horizon))
+        worth = F.pow(F.lit(0.5), F.date_diff(then, "event_ts") / half_life)
+        before = (F.col("event_ts") >= start) & (F.col("event_ts") < middle)
+        after = (F.col("event_ts") >= middle) & (F.col("event_ts") < end)
+        return F.sum(F.when(before, worth)), F.coalesce(F.sum(F.when(after, F.col("share"))), F.lit(0)).cast("double")
+
+    backs = (0, *learn_from)
+    states = F.array(*(F.struct(F.lit(b).alias("back"), F.col(f"_activity{b}").alias("activity"),
+                                F.col(f"_later{b}").alias("later")) for b in backs))
+    sums = [c.alias(f"{name}{b}") for b in backs for name, c in zip(("_activity", "_later"), state(b))]
+    known = materialize(rows.groupBy("customer_id").agg(*sums).select("customer_id", F.inline(states))
+                        .filter(F.col("activity").isNotNull()))
+    line = known.filter("back > 0").agg(F.regr_slope("later", "activity").alias("_slope"),
+                                        F.avg("activity").alias("_activity"), F.avg("later").alias("_later"))
+    expected = F.col("_later") + F.coalesce("_slope", F.lit(0.0)) * (F.col("activity") - F.col("_activity"))
+    return (known.filter("back = 0").crossJoin(F.broadcast(line))
+            .select("customer_id", F.greatest(F.coalesce(expected, F.lit(0.0)), F.lit(0.0)).alias("expected_share")))
+
+
 def practice_margin_ranking(contribution: DataFrame, windows: DataFrame,
                             practice_speciality: DataFrame) -> DataFrame:
     """Practices by their contribution in the latest trailing window, ranked within their speciality

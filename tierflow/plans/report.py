@@ -274,6 +274,8 @@ VIEWS = {
     "channel_acquisition_cost": lambda r: insights.channel_acquisition_cost(r.contribution),
     "channel_lifetime_value": lambda r: insights.channel_lifetime_value(r.contribution),
     "churn_risk_scores": lambda r: insights.churn_risk_scores(r.tables.transactions),
+    "customer_value_forecast": lambda r: insights.customer_value_forecast(
+        r.tables.transactions, quality.placeholder_customer_detection(r.tables.transactions)),
     "practice_margin_ranking": lambda r: insights.practice_margin_ranking(
         r.contribution, r.windows, r.practice_spec),
     "acquisition_cohort_retention": lambda r: insights.acquisition_cohort_retention(
