@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierflow.sources import store
@@ -64,6 +65,20 @@ def test_merge_into_is_idempotent(spark):
     assert got == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
 
 
+def test_merges_rewrite_only_the_months_they_touch(spark):
+    path, kind = f"{tempfile.mkdtemp(prefix='merge-')}/t", "k bigint, day date, v string"
+    jan, feb = dt.date(2025, 1, 31), dt.date(2025, 2, 1)
+    store.merge_into(spark.createDataFrame([(1, jan, "a"), (2, feb, "b"), (3, None, "c")], kind), path, ["k"], 1, "day")
+    before = store._manifest(spark, path)["parts"]
+    store.merge_into(spark.createDataFrame([(2, feb, "B"), (4, feb, "d")], kind), path, ["k"], 1, "day")
+    after = store._manifest(spark, path)["parts"]
+    assert [name for name in after if after[name] != before[name]] == [f"{store.PART}=2025-02-0"]
+    assert sorted(map(tuple, store.read_merged(spark, path).collect())) == [
+        (1, jan, "a"), (2, feb, "B"), (3, None, "c"), (4, feb, "d")]
+    with pytest.raises(ValueError):
+        store.merge_into(spark.createDataFrame([(1, jan, "a")], kind), path, ["k"], 1)
+
+
 def test_stored_tables_change_together(spark):
     path = f"{tempfile.mkdtemp(prefix='set-')}/t"
     kind = "k bigint, v string"

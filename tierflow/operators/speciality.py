@@ -1,7 +1,7 @@
 """Provider specialities: one primary speciality per doctor and one speciality per practice.
 
 The taxonomy (subspecialities, with their specialities and keywords) is a small lookup that is
-broadcast after a size check.  Doctors, their links and relations grow with the marketplace, so
+broadcast after a size check; what is derived from it is left to adaptive execution.  Doctors, their links and relations grow with the marketplace, so
 they shuffle by doctor and by practice.
 """
 
@@ -48,12 +48,11 @@ def doctor_primary_speciality(held: DataFrame, popularity: DataFrame,
     The keywords of a speciality are the distinct non-null keywords of any of its taxonomy rows,
     whatever their status; a speciality without one is its own keyword.
     """
-    ranks = broadcast_if_small(popularity.select("speciality", "priority"))
-    primary = (held.join(ranks, "speciality")
+    primary = (held.join(popularity.select("speciality", "priority"), "speciality")
                .groupBy("doctor_id").agg(F.min_by("speciality", "priority").alias("speciality")))
     keywords = (subspecialities.filter(F.col("keyword").isNotNull())
                 .select("speciality", "keyword").distinct())
-    return (primary.join(broadcast_if_small(keywords), "speciality", "left")
+    return (primary.join(keywords, "speciality", "left")
             .select("doctor_id", "speciality",
                     F.coalesce("keyword", "speciality").alias("keyword")))
 

@@ -3,9 +3,9 @@
 All tables are Parquet folders on the cluster's shared file system.
 
 * ``replace_parts`` replaces parts of a table, such as months, by switching one manifest file.
-* ``merge_into`` upserts rows by key into a table divided by a hash bucket of the key.  Only the
-  buckets a batch touches are read and rewritten, so a batch costs what it touches, not the size of
-  the table.  Merging the same batch twice gives the same table.
+* ``merge_into`` upserts rows by key into a table divided by month, if its keys have one, and by a hash
+  bucket of the key.  Only the parts a batch touches are read and rewritten, so a batch of recent rows
+  costs the recent months, not the size of the table.  Merging the same batch twice gives the same table.
 * ``StoredTables`` holds several tables that change together, and remembers which batches they hold,
   so that a replayed batch is never counted twice.
 * ``publish`` replaces a small published table whole.  Each publication goes to a new folder and
@@ -123,22 +123,30 @@ def _switch(spark: SparkSession, path: str, text: str) -> None:
     context.rename(new, fs.makeQualified(target), options)
 
 
-def merge_into(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
+def merge_into(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = 64,
+               month_of: str | None = None) -> None:
     """Upsert ``updates`` into the table at ``path`` by ``keys``: a key already stored is replaced
     by its new row, new keys are added.  ``updates`` must hold one row per key; it may be empty.
 
-    The table is divided by a hash bucket of the keys; the buckets that the updates touch are
+    The table is divided by a hash bucket of the keys; the parts that the updates touch are
     rewritten and replaced all at once (see ``replace_parts``).  The updates are computed once.
+    ``month_of`` names a date or time that never changes for a key: the table is then divided by its
+    month first, into ``buckets`` parts a month.  A table keeps its division, so pass the same each time.
     """
     spark = updates.sparkSession
-    updates, staged = stage(updates.withColumn(BUCKET, key_bucket(keys, buckets)), "merge")
-    merged = updates
-    if _manifest(spark, path) is not None:
-        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]  # one number a bucket
+    part = key_bucket(keys, buckets)
+    if month_of:
+        part = F.concat_ws("-", F.coalesce(F.date_format(month_of, "yyyy-MM"), F.lit("none")), part)
+    updates, staged = stage(updates.withColumn(BUCKET, part), "merge")
+    merged, known = updates, _manifest(spark, path)
+    if known is not None:
+        if T.StructType.fromJson(known["schema"])[BUCKET].dataType != updates.schema[BUCKET].dataType:
+            raise ValueError(f"{path} is divided {'without' if month_of else 'with'} months")
+        touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]  # one name a part
         stored, new_keys = read_parts(spark, path, touched), updates.select(*keys)
         kept = stored.join(new_keys, [stored[k].eqNullSafe(new_keys[k]) for k in keys], "left_anti")
         merged = kept.unionByName(updates.select(*stored.columns))
-    replace_parts(merged, path, BUCKET)
+    replace_parts(merged.hint("rebalance", BUCKET), path, BUCKET)  # few files a part, large parts split
     unstage(spark, staged)
 
 

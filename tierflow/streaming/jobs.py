@@ -69,11 +69,13 @@ def customer_month_metrics(txns: DataFrame) -> DataFrame:
 
 def start_keyed_table(updates: DataFrame, table: str, keys: list[str], checkpoint: str,
                       available_now: bool = False, interval: str | None = None,
-                      buckets: int = 64) -> StreamingQuery:
+                      buckets: int = 64, month_of: str | None = None) -> StreamingQuery:
     """Keep the table ``table`` equal to the running aggregate ``updates``: each micro-batch's
-    changed groups are merged into it by ``keys`` (a replayed batch merges the same rows)."""
+    changed groups are merged into it by ``keys`` (a replayed batch merges the same rows).
+    If ``month_of`` names a key that is a date, only the months of changed groups are rewritten,
+    each divided into ``buckets`` parts."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch, table, keys, buckets)
+        store.merge_into(batch, table, keys, buckets, month_of)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
