@@ -124,6 +124,17 @@ def test_site_probabilities_match_plain_counting(spark, monkeypatch):
         assert max(abs(r.p_host - p_host), abs(r.p_path - p_path), abs(r.quality - odds / (1 + odds))) < 1e-6
 
 
+def test_pages_become_documents_with_their_sites(spark):
+    pages = spark.createDataFrame(
+        [(1, "https://Blog.example.com/en/12?page=2#top", "<html><style>p{}</style><nav><a>Home</a></nav><p>One<br>two</p><!-- <p>x</p> --></html>"),
+         (2, "http://example.com/12", "<SCRIPT>var t='</p>'</SCRIPT >three < four"), (3, "http://[bad", None), (4, None, ""),
+         (5, "https://example.com/a/b/", "<script>never closed")], "page_id long, url string, html string")
+    found = {r.doc_id: (r.host, r.path, r.text and r.text.split()) for r in site_quality.pages_as_documents(pages).collect()}
+    assert found == {1: ("blog.example.com", "en", ["One", "two"]), 2: ("example.com", None, ["three", "<", "four"]),
+                     3: (None, None, None), 4: (None, None, ""), 5: ("example.com", "a", ["never", "closed"])}
+    assert site_quality.classify(site_quality.pages_as_documents(pages), None, "host", "path").count() == 5
+
+
 def test_sections_that_are_like_their_hosts_lean_on_them(spark):
     rows = [(h, float(s), n) for h, s, n in [("a", 90, 100), ("a", 90, 100), ("b", 10, 100), ("b", 10, 100)]]
     groups = spark.createDataFrame([(s, s * s / n + 5, float(n), 2 * s, 2.0 * n) for _, s, n in rows], "s double, q double, n double, all_s double, all_n double")

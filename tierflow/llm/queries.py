@@ -85,6 +85,14 @@ def site_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return site_quality.classify(docs, quality_rules.train_on(docs, read(spark, root, "labels")))
 
 
+def page_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of all web pages from their texts, their hosts and the first folders of their URLs.
+
+    The classifier learns from the labelled documents; doc_id is the page's id."""
+    model = quality_rules.train_on(read(spark, root, "documents"), read(spark, root, "labels"))
+    return site_quality.classify(site_quality.pages_as_documents(read(spark, root, "pages")), model, "host", "path")
+
+
 def section_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """The tokens that each line of each document takes."""
     return token_spans.section_tokens(read(spark, root, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizers))

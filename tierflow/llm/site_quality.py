@@ -16,6 +16,22 @@ KEEP_FROM = 0.5
 STRENGTH = (1.0, 1000.0)  # bounds of a prior's weight, in documents
 
 
+#: Parts of a web page that no reader sees or that repeat on every page of a site.
+UNREAD = r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->"
+
+
+def pages_as_documents(pages: DataFrame) -> DataFrame:
+    """Web pages (page_id, url, html) as documents for ``classify``: doc_id, text, host and path.
+
+    The text is what stands between the tags.  The host is in lower case; the path is the first folder
+    of the URL's path.  Both are null if the URL is null or unreadable, the path also without a folder.
+    """
+    text = F.regexp_replace(F.regexp_replace("html", UNREAD, " "), "<[^>]*>", " ")
+    folder = F.regexp_extract(F.try_parse_url("url", F.lit("PATH")), "^/([^/]+)/", 1)
+    return pages.select(F.col("page_id").alias("doc_id"), text.alias("text"),
+                        F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), F.nullif(folder, F.lit("")).alias("path"))
+
+
 def document_evidence(docs: DataFrame, model: Classifier | None, host: str, path: str) -> DataFrame:
     """doc_id, host, path and p, the probability that the text alone is good (0.5 without a model)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
