@@ -85,6 +85,13 @@ def test_large_buckets_are_split_without_losing_links(spark):
         assert found.get(b, b) == first
 
 
+def test_exploded_members_are_not_broadcast(spark):
+    members = spark.range(100).selectExpr("explode(sequence(id, id + 20)) AS bucket", "id", "id AS item")
+    links = buckets.bucket_links(members, lambda items: lambda i, o: np.ones(len(o), bool))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {r.component for r in components.components(links).collect()} == {0}
+
+
 def test_components_of_a_long_chain_with_odd_links(spark):
     links = [(i, i + 1) for i in range(1, 200)] + [(500, 501), (501, 500), (700, 700), (None, 3), (4, None)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -44,10 +44,13 @@ def bucket_links(members: DataFrame, similar: Similar, block_rows: int = BLOCK_R
     one item are dropped before items move.  A bucket of more than ``block_rows`` items is dealt
     into blocks, and each pair of blocks is a unit of work of its own, so no task holds more than
     two blocks and no comparison is left out.
+
+    Members are joined to their buckets' sizes by a merge join: Spark takes exploded rows for as few as
+    there were before, and would collect them in the driver to broadcast them.
     """
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / F.lit(block_rows)).cast("int")
-    dealt = (members.join(sizes, "bucket").withColumn("blocks", blocks)
+    dealt = (members.join(sizes.hint("merge"), "bucket").withColumn("blocks", blocks)
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("unit", F.explode(F.transform(
                  F.sequence(F.lit(0), F.col("blocks") - 1),
