@@ -98,6 +98,13 @@ def test_components_of_a_long_chain_with_odd_links(spark):
     assert {r.node: r.component for r in found} == {**{i: 1 for i in range(2, 201)}, 501: 500}
 
 
+def test_groups_of_copies_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(20)], "doc_id long, text string")
+    found = simhash.near_copies(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert all(r.component_id <= r.doc_id // 2 * 2 for r in found.collect())
+
+
 def test_odd_rows(spark):
     found = simhash.near_copies(odd_documents(spark)).collect()
     assert len(found) == 10

@@ -106,7 +106,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
     null doc_id keeps its row and counts for no component_id, which is null where all are null.
 
     Equal fingerprints collapse into one row before anything is compared, so a group of copies
-    costs one row; links are sought among distinct fingerprints only.
+    costs one row; links are sought among distinct fingerprints only.  No join is broadcast, as all
+    tables grow with the documents.
     """
     prints = keep(fingerprints(docs, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
@@ -116,12 +117,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> D
                               F.col("fingerprint").alias("item"))
     links = bucket_links(members, lambda items: within_bits(np.array(items, np.int64).view(np.uint64), max_bits))
     linked = components(links)
-    groups = (distinct.join(linked, distinct.fingerprint == linked.node, "left")
+    groups = (distinct.join(linked.hint("merge"), distinct.fingerprint == linked.node, "left")
               .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
     groups = keep(groups, "fingerprint-groups")
     first = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.join(first, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = groups.join(first.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
