@@ -79,6 +79,23 @@ def test_merges_rewrite_only_the_months_they_touch(spark):
         store.merge_into(spark.createDataFrame([(1, jan, "a")], kind), path, ["k"], 1)
 
 
+def test_merges_write_only_what_they_bring(spark, tmp_path):
+    path = tmp_path / "t"
+    written = lambda: {f: spark.read.parquet(str(f)).count() for f in path.glob("v-*")}
+    store.merge_into(spark.range(1000).selectExpr("id AS k", "0 AS v"), str(path), ["k"], 2, most_folders=3)
+    first = written()
+    for v in (1, 2):
+        batch = spark.createDataFrame([(5, v), (5, v), (None, v), (1000 + v, v)], "k bigint, v int")
+        store.merge_into(batch, str(path), ["k"], 2, most_folders=3)
+    assert sorted(written().values()) == [4, 4, 1000] and first.items() <= written().items()
+    for _ in range(2):  # parts in more than three folders become one
+        store.merge_into(spark.range(1000).selectExpr("id AS k", "3 AS v"), str(path), ["k"], 2, most_folders=3)
+    assert max(map(len, store._manifest(spark, str(path))["parts"].values())) <= 3
+    found = {r.k: r.v for r in store.read_merged(spark, str(path)).collect()}
+    assert found == {**dict.fromkeys(range(1000), 3), None: 2, 1001: 1, 1002: 2}
+    assert store.read_merged(spark, str(path)).count() == len(found)
+
+
 def test_stored_tables_change_together(spark):
     path = f"{tempfile.mkdtemp(prefix='set-')}/t"
     kind = "k bigint, v string"
