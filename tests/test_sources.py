@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierflow.sources import store
 from tierflow.sources.files import read_csv, read_grid, write_snapshot
 from tierflow.sources.schemas import parse_columns
+from tierflow.streaming import jobs
 
 SCHEMA = parse_columns("id bigint, note string, ts timestamp_ntz, day date, amount decimal(18,6)")
 
@@ -96,6 +97,14 @@ def test_merges_write_only_what_they_bring(spark, tmp_path):
     assert store.read_merged(spark, str(path)).count() == len(found)
 
 
+def test_streamed_tables_have_few_files(spark, tmp_path):
+    spark.range(0, 400, 1, 8).selectExpr("id AS k").write.parquet(str(tmp_path / "landing"))
+    rows = spark.readStream.schema("k bigint").parquet(str(tmp_path / "landing"))
+    jobs.start_keyed_table(rows.groupBy("k").count(), str(tmp_path / "t"), ["k"], str(tmp_path / "chk"), True, buckets=8).awaitTermination()
+    assert len(list((tmp_path / "t").glob("v-*/*/*.parquet"))) == 8  # one a part, not one for each task and part
+    assert store.read_merged(spark, str(tmp_path / "t")).count() == 400
+
+
 def test_stored_tables_change_together(spark):
     path = f"{tempfile.mkdtemp(prefix='set-')}/t"
     kind = "k bigint, v string"

@@ -72,10 +72,17 @@ def start_keyed_table(updates: DataFrame, table: str, keys: list[str], checkpoin
                       buckets: int = 64, month_of: str | None = None) -> StreamingQuery:
     """Keep the table ``table`` equal to the running aggregate ``updates``: each micro-batch's
     changed groups are merged into it by ``keys`` (a replayed batch merges the same rows).
-    If ``month_of`` names a key that is a date, only the months of changed groups are rewritten,
-    each divided into ``buckets`` parts."""
+    If ``month_of`` names a key that is a date, the table is divided by month and then into
+    ``buckets`` parts.
+
+    Plans in a stream's own session do not adapt to the data, so every task would write a file into every
+    part.  The merge therefore runs in the session that started the stream."""
+    session = updates.sparkSession
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge_into(batch, table, keys, buckets, month_of)
+        changed, staged = store.stage(batch, "changed", session)
+        store.merge_into(changed, table, keys, buckets, month_of)
+        store.unstage(session, staged)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
