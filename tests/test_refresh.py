@@ -34,5 +34,15 @@ def test_batches_give_the_full_summary_and_touch_only_what_depends_on_them(spark
     assert len(status[2]) > 30 and len(changed) == 1 and status[4] == status[3]
 
 
+def test_corporate_rows_enter_once_their_customer_has_others(spark, small, tmp_path):
+    path, txns = str(tmp_path / "t"), read_table(spark, small, "transactions")
+    corporate = F.col("txn_type").eqNullSafe("corporate")
+    for batch_id, batch in enumerate([txns.filter(corporate), txns.filter(~corporate)]):
+        summary = refresh_tier_summary(spark, batch, batch_id, small, path, buckets=4)
+        assert rows(summary) == rows(summary_of(spark, small, txns if batch_id else batch))
+    stored = store.StoredTables(spark, path).read("status")  # a few totals a bucket, however many customers it has
+    assert stored.count() == stored.select("month", "tier", "status", "customer_bucket").distinct().count()
+
+
 def summary_of(spark, small, txns):
     return Report(spark, small, tables=Tables(spark, small).with_table("transactions", txns)).view("tier_summary")

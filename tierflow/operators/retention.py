@@ -114,10 +114,11 @@ def retention_status(snapshots: DataFrame, ledger: DataFrame, windows: DataFrame
                     "monetised_txns", "gm"))
 
 
-def tier_totals(status: DataFrame) -> DataFrame:
-    """Per (month, tier, status): customers, transactions, monetised transactions and the exact share
-    sum.  Status rows are one per (month, customer), so counting rows counts distinct customers."""
-    return (status.groupBy("month", "tier", "status")
+def tier_totals(status: DataFrame, *also: str) -> DataFrame:
+    """Per (month, tier, status), and the columns ``also``: customers, transactions, monetised transactions
+    and the exact share sum.  Status rows are one per (month, customer), so counting rows counts distinct
+    customers."""
+    return (status.groupBy("month", "tier", "status", *also)
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.sum("txns").cast("bigint").alias("txns"),
                  F.sum("monetised_txns").cast("bigint").alias("monetised_txns"), F.sum("gm").alias("gm")))

@@ -2,9 +2,13 @@
 
 A batch changes the summary in four ways: through the rows of its customers, through the rates at which
 revenue is spread (a rate depends on the number of transactions in its group), through the ends of the
-trailing windows, and by opening a new target month.  ``refresh_tier_summary`` finds the customers that
-any of these touches, computes their rows of the report anew from all their transactions, and moves the
-stored totals by the difference.  Everyone else's rows stay as stored.
+trailing windows, and by opening a new target month.  Customers are divided into buckets, and the summary
+is stored for each.  ``refresh_tier_summary`` finds the buckets that any of these touches, computes their
+part of the summary anew from all their transactions, and moves the stored totals by the difference.
+
+A transaction that has entered the report never leaves it.  So the rows that have entered are stored apart,
+and the counts behind the rates and the ends of windows follow from those that a batch lets in: its own, and
+earlier corporate rows of customers that had no others until now.
 """
 
 from __future__ import annotations
@@ -20,13 +24,14 @@ from ..functions.columns import truncate_money
 from ..operators import ledger, retention
 from ..sources import store
 from ..sources.schemas import parse_columns
-from ..sources.tables import Tables
 from .report import Report
 
 BUCKET = "customer_bucket"
 RATE_KEYS = ("route", "practice_id", "relation_id", "month")
 RATES = parse_columns("route string, practice_id bigint, relation_id bigint, month date, rate decimal(30,12)")
+PLANS = parse_columns(f"customer_id bigint, corporate_only boolean, {BUCKET} int")
 COUNT_KEYS = {"clinic": ("practice_id", "month"), "billed": ("practice_id", "relation_id", "month")}
+TOTALS = {"customers": "bigint", "txns": "bigint", "monetised_txns": "bigint", "gm": "decimal(38,12)"}
 
 
 def refresh_tier_summary(spark: SparkSession, batch: DataFrame, batch_id: int, inputs: str, path: str,
@@ -37,92 +42,106 @@ def refresh_tier_summary(spark: SparkSession, batch: DataFrame, batch_id: int, i
     stored tables change together at the end, under the batch's id: a stopped run changes nothing, and
     a batch given again is skipped.  A batch may be empty.
 
-    Customers are divided into ``buckets``, and only the buckets of touched customers are read and
-    rewritten, apart from one pass over few columns of the ledger when rates or windows moved.
+    Customers are divided into ``buckets``, and only touched buckets are read and computed anew, in one
+    pass, apart from a look at few columns of the others when rates or windows moved.
     """
     tables = store.StoredTables(spark, path)
     if batch_id in tables.batches:
         return read_tier_summary(spark, path)
+    if tables.batches and not tables.has("plans"):
+        raise ValueError(f"{path} was stored without the customers' plans; add its batches to a new folder")
 
-    def report(transactions: DataFrame, cut: bool = False) -> Report:
-        return Report(spark, inputs, params, tables=Tables(spark, inputs).with_table("transactions", transactions), cut=cut)
-
+    bucket = store.key_bucket(["customer_id"], buckets)
     before = tables.read("ledger", batch.withColumn(BUCKET, F.lit(0)).schema)
-    arrived = tables.append("ledger", batch.withColumn(BUCKET, store.key_bucket(["customer_id"], buckets)), BUCKET)
-    nobody = F.col("customer_id").isNull()
-    seen = arrived.filter(~nobody).select("customer_id", BUCKET).distinct()
-    touched = _buckets(seen)
-    now = report(_of(tables.read("ledger", parts=touched), seen).unionByName(arrived.filter(nobody)))
-    earlier = report(_of(before.filter(F.col(BUCKET).isin(touched)), seen))
+    arrived = tables.append("ledger", batch.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), BUCKET)
+    somebody = F.col("customer_id").isNotNull()
+    touched = _buckets(arrived.filter(somebody))
+    entered = _entered(tables, before, arrived, touched, bucket, params)
+    entered = tables.append("entered", entered.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), BUCKET)
 
+    report = Report(spark, inputs, params)
     old_rates = tables.read("rates", RATES)
-    rates = _refresh_rates(tables, now, earlier, first=not tables.batches)
-    moved = old_rates.exceptAll(rates).union(rates.exceptAll(old_rates)).select(*RATE_KEYS).distinct()
-    windows, edges = _refresh_windows(tables, ledger.ledger_rows(now.eligible, params), params)
-
-    everyone = tables.read("ledger").filter(~nobody)
-    touched_by = [seen, _paid_by(everyone, moved, params).select("customer_id", BUCKET)]
-    if edges is not None:
-        touched_by.append(everyone.filter(edges).select("customer_id", BUCKET))
-    customers, staged = store.stage(reduce(DataFrame.union, touched_by).distinct(), "touched")
-    touched = _buckets(customers)
-
-    fresh = report(_of(tables.read("ledger", parts=touched), customers), cut=True)
-    fresh.clinic_rates = rates.filter("route = 'clinic'")
-    fresh.billed_rates = rates.filter("route = 'billed'")
-    fresh.windows = windows
-    rows = fresh.status().withColumn(BUCKET, store.key_bucket(["customer_id"], buckets))
-    stored = tables.read("status", rows.schema, touched)
-    rows = tables.replace("status", _others(stored, customers).unionByName(rows), BUCKET, touched)
-    _move_totals(tables, _of(rows, customers), _of(stored, customers))
+    rates = _refresh_rates(tables, report, entered, first=not tables.batches)
+    windows, edges = _refresh_windows(tables, entered, params)
+    if others := sorted(set(range(buckets)) - set(touched)):
+        moved = old_rates.exceptAll(rates).union(rates.exceptAll(old_rates)).select(*RATE_KEYS).distinct()
+        rows = tables.read("entered", parts=others).filter(somebody)
+        found = _paid_by(rows, moved, params).select(BUCKET)
+        touched += _buckets(found if edges is None else found.union(rows.filter(edges).select(BUCKET)))
+
+    report.eligible = tables.read("entered", parts=touched).filter(somebody)
+    report.clinic_rates, report.billed_rates = rates.filter("route = 'clinic'"), rates.filter("route = 'billed'")
+    report.windows = windows
+    report.contribution, staged = store.stage(report.contribution.select(*SUMMED), "contribution")
+    totals = retention.tier_totals(report.status().withColumn(BUCKET, bucket), BUCKET)
+    totals = totals.withColumns({c: F.col(c).cast(kind) for c, kind in TOTALS.items()})
+    old = tables.read("status", totals.schema, touched)
+    _move_totals(tables, tables.replace("status", totals.coalesce(1), BUCKET, touched), old)
     tables.commit(batch_id)
     store.unstage(spark, staged)
     return read_tier_summary(spark, path)
 
 
+#: The columns of the contribution ledger that tiers, snapshots and retention are computed from.
+SUMMED = ("txn_id", "customer_id", "event_ts", "month", "is_monetised", "share", "contribution")
+
+
 def read_tier_summary(spark: SparkSession, path: str) -> DataFrame:
     """The summary stored by ``refresh_tier_summary``."""
     totals = store.StoredTables(spark, path).read("totals")
     return totals.select("month", "tier", "status", "customers", "txns", "monetised_txns", truncate_money("gm").alias("gm"))
 
 
-def _buckets(customers: DataFrame) -> list[int]:
-    return [r[0] for r in customers.select(BUCKET).distinct().collect()]  # one number a bucket
+def _buckets(rows: DataFrame) -> list[int]:
+    return [r[0] for r in rows.select(BUCKET).distinct().collect()]  # one number a bucket
 
 
-def _of(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return rows.join(customers.select("customer_id"), "customer_id", "left_semi").select(rows.columns)
+def _plans(tables: store.StoredTables, parts: list[int]) -> DataFrame:
+    """Whether the customers of some buckets have corporate rows alone, over all batches."""
+    return _merged_plans(tables.read("plans", PLANS, parts))
 
 
-def _others(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    return rows.join(customers.select("customer_id"), "customer_id", "left_anti").select(rows.columns)
+def _merged_plans(plans: DataFrame) -> DataFrame:
+    return plans.groupBy("customer_id", BUCKET).agg(F.bool_and("corporate_only").alias("corporate_only")).select(*PLANS.names)
 
 
-def _refresh_rates(tables: store.StoredTables, now: Report, earlier: Report, first: bool) -> DataFrame:
-    """All allocation rates, from the transaction counts as the batch's customers change them.
+def _entered(tables: store.StoredTables, before: DataFrame, arrived: DataFrame, touched: list[int], bucket: Column,
+             params: ReportParams) -> DataFrame:
+    """The rows that enter the report's ledger with a batch."""
+    earlier = _plans(tables, touched).filter("corporate_only")
+    own = ledger.customer_plans(arrived, params).withColumn(BUCKET, bucket).select(*PLANS.names)
+    own = tables.append("plans", own.hint("rebalance", BUCKET), BUCKET, compact=_merged_plans)
+    freed = earlier.join(own.filter("NOT corporate_only"), "customer_id", "left_semi")
+    rows = before.filter(F.col(BUCKET).isin(touched) & (F.col("txn_type") == params.corporate_type)).join(freed, "customer_id", "left_semi")
+    eligible = ledger.eligible_transactions(arrived.unionByName(rows.select(arrived.columns)), params,
+                                            _plans(tables, touched).filter("corporate_only"))
+    return ledger.ledger_rows(eligible, params)
+
+
+def _refresh_rates(tables: store.StoredTables, report: Report, entered: DataFrame, first: bool) -> DataFrame:
+    """All allocation rates, from the transaction counts with the rows that entered.
 
     Counts and rates have one row per practice, relation and month, not per transaction."""
     if first:
-        tables.replace("clinic_revenue", now.clinic_revenue)
-        tables.replace("billed_revenue", now.billed_revenue)
+        tables.replace("clinic_revenue", report.clinic_revenue)
+        tables.replace("billed_revenue", report.billed_revenue)
     counts = {}
-    for route, keys in COUNT_KEYS.items():
-        new, old = getattr(now, f"{route}_counts"), getattr(earlier, f"{route}_counts")
-        change = new.unionByName(old.withColumn("txns", -F.col("txns")))
-        counts[route] = tables.replace(f"{route}_counts", tables.read(f"{route}_counts", new.schema).unionByName(change)
-                                       .groupBy(*keys).agg(F.sum("txns").alias("txns")).filter("txns > 0"))
+    for route, count in (("clinic", ledger.clinic_txn_counts), ("billed", ledger.billed_txn_counts)):
+        new = count(entered, report.params)
+        counts[route] = tables.replace(f"{route}_counts", tables.read(f"{route}_counts", new.schema).unionByName(new)
+                                       .groupBy(*COUNT_KEYS[route]).agg(F.sum("txns").alias("txns")))
     clinic = ledger.clinic_allocation_rates(counts["clinic"], tables.read("clinic_revenue"))
-    billed = ledger.billed_allocation_rates(counts["billed"], tables.read("billed_revenue"), now.tables.relations, now.params)
+    billed = ledger.billed_allocation_rates(counts["billed"], tables.read("billed_revenue"), report.tables.relations, report.params)
     clinic = clinic.withColumns({"relation_id": F.lit(0).cast("bigint"), "route": F.lit("clinic")})
     return tables.replace("rates", clinic.unionByName(billed.withColumn("route", F.lit("billed"))).select(*RATES.names))
 
 
 def _paid_by(rows: DataFrame, rates: DataFrame, params: ReportParams) -> DataFrame:
     """The rows whose share follows from one of ``rates``."""
-    program = F.lower("program")
+    program = F.col("program")
     route = F.when(program == params.clinic_program, F.lit("clinic")).when(program == params.billed_program, F.lit("billed"))
     keyed = rows.filter(route.isNotNull() & (F.col("is_monetised") == 1)).select(
-        "customer_id", BUCKET, route.alias("route"), "practice_id", month_start("event_ts").alias("month"),
+        BUCKET, route.alias("route"), "practice_id", month_start("event_ts").alias("month"),
         F.when(route == "billed", F.col("relation_id")).otherwise(F.lit(0)).alias("relation_id"))
     return keyed.join(rates, list(RATE_KEYS), "left_semi")
 
@@ -145,18 +164,16 @@ def _refresh_windows(tables: store.StoredTables, rows: DataFrame, params: Report
 
 
 def _move_totals(tables: store.StoredTables, new: DataFrame, old: DataFrame) -> None:
-    """Add the totals of the touched customers' new rows and take those of their old rows away; only
-    months that this changes are rewritten."""
-    values = ["customers", "txns", "monetised_txns", "gm"]
-    gone = retention.tier_totals(old)
-    change = retention.tier_totals(new).unionByName(gone.select("month", "tier", "status", *[(-F.col(c)).alias(c) for c in values]))
+    """Add the new totals of the touched buckets and take their old ones away; only months that this
+    changes are rewritten."""
     key = ["month", "tier", "status"]
-    change = (change.groupBy(*key).agg(*[F.sum(c).alias(c) for c in values])
-              .filter(reduce(Column.__or__, [F.col(c) != 0 for c in values])))
-    change, staged = store.stage(change.select(*key, *[F.col(c).cast("bigint") for c in values[:3]],
-                                               F.col("gm").cast("decimal(38,12)")), "change")
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*[F.sum(c).cast(kind).alias(c) for c, kind in TOTALS.items()])
+
+    gone = old.withColumns({c: (-F.col(c)).cast(kind) for c, kind in TOTALS.items()})
+    change = sums(new.unionByName(gone)).filter(reduce(Column.__or__, [F.col(c) != 0 for c in TOTALS]))
+    change, staged = store.stage(change, "change")
     months = [r[0] for r in change.select("month").distinct().collect()]  # one row per target month
-    totals = (tables.read("totals", change.schema, months).unionByName(change).groupBy(*key)
-              .agg(*[F.sum(c).cast(change.schema[c].dataType).alias(c) for c in values]).filter("customers > 0"))
-    tables.replace("totals", totals, "month", months)
+    tables.replace("totals", sums(tables.read("totals", change.schema, months).unionByName(change)).filter("customers > 0"), "month", months)
     store.unstage(tables.spark, staged)

@@ -183,6 +183,9 @@ class StoredTables:
         known = _manifest(spark, path) or {"batches": [], "tables": {}}
         self.batches, self._tables = known["batches"], known["tables"]
 
+    def has(self, name: str) -> bool:
+        return name in self._tables
+
     def read(self, name: str, schema: T.StructType | None = None, parts: Sequence | None = None) -> DataFrame:
         """The table ``name``, or only those of its parts; without rows and with ``schema`` if there is none yet."""
         table = self._tables.get(name, {"parts": {}})
