@@ -40,6 +40,8 @@ def test_corporate_rows_enter_once_their_customer_has_others(spark, small, tmp_p
     for batch_id, batch in enumerate([txns.filter(corporate), txns.filter(~corporate)]):
         summary = refresh_tier_summary(spark, batch, batch_id, small, path, buckets=4)
         assert rows(summary) == rows(summary_of(spark, small, txns if batch_id else batch))
+    ledger = store.StoredTables(spark, path)._parts("ledger")
+    assert sum(map(len, ledger.values())) == 2  # a batch is stored as it arrived, in one folder
     stored = store.StoredTables(spark, path).read("status")  # a few totals a bucket, however many customers it has
     assert stored.count() == stored.select("month", "tier", "status", "customer_bucket").distinct().count()
 

@@ -6,6 +6,9 @@ trailing windows, and by opening a new target month.  Customers are divided into
 is stored for each.  ``refresh_tier_summary`` finds the buckets that any of these touches, computes their
 part of the summary anew from all their transactions, and moves the stored totals by the difference.
 
+The ledger keeps every batch whole, as it arrived.  It is read again only for corporate rows, so it is not
+divided into buckets, which would shuffle each batch once more.
+
 A transaction that has entered the report never leaves it.  So the rows that have entered are stored apart,
 and the counts behind the rates and the ends of windows follow from those that a batch lets in: its own, and
 earlier corporate rows of customers that had no others until now.
@@ -53,11 +56,11 @@ def refresh_tier_summary(spark: SparkSession, batch: DataFrame, batch_id: int, i
 
     bucket = store.key_bucket(["customer_id"], buckets)
     before = tables.read("ledger", batch.withColumn(BUCKET, F.lit(0)).schema)
-    arrived = tables.append("ledger", batch.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), BUCKET)
+    arrived = tables.append("ledger", batch.withColumn(BUCKET, bucket))
     somebody = F.col("customer_id").isNotNull()
     touched = _buckets(arrived.filter(somebody))
     entered = _entered(tables, before, arrived, touched, bucket, params)
-    entered = tables.append("entered", entered.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), BUCKET)
+    entered = tables.append("entered", entered.select(*ENTERED, bucket.alias(BUCKET)).hint("rebalance", BUCKET), BUCKET)
 
     report = Report(spark, inputs, params)
     old_rates = tables.read("rates", RATES)
@@ -69,8 +72,9 @@ def refresh_tier_summary(spark: SparkSession, batch: DataFrame, batch_id: int, i
         found = _paid_by(rows, moved, params).select(BUCKET)
         touched += _buckets(found if edges is None else found.union(rows.filter(edges).select(BUCKET)))
 
-    report.eligible = tables.read("entered", parts=touched).filter(somebody)
-    report.clinic_rates, report.billed_rates = rates.filter("route = 'clinic'"), rates.filter("route = 'billed'")
+    rows = tables.read("entered", parts=touched).filter(somebody)
+    rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in batch.schema if f.name not in ENTERED})
+    report.allocated = ledger.allocate_stored_ledger(rows, rates.filter("route = 'clinic'"), rates.filter("route = 'billed'"), params)
     report.windows = windows
     report.contribution, staged = store.stage(report.contribution.select(*SUMMED), "contribution")
     totals = retention.tier_totals(report.status().withColumn(BUCKET, bucket), BUCKET)
@@ -82,6 +86,9 @@ def refresh_tier_summary(spark: SparkSession, batch: DataFrame, batch_id: int, i
     return read_tier_summary(spark, path)
 
 
+#: The columns of transactions that the summary depends on once they have entered the report.
+ENTERED = ("txn_id", "event_ts", "txn_type", "practice_id", "relation_id", "customer_id", "program", "is_monetised",
+           "channel", "month", "share")
 #: The columns of the contribution ledger that tiers, snapshots and retention are computed from.
 SUMMED = ("txn_id", "customer_id", "event_ts", "month", "is_monetised", "share", "contribution")
 

@@ -201,10 +201,10 @@ class StoredTables:
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": {**kept, **new}}
         return self.read(name, parts=parts)
 
-    def append(self, name: str, df: DataFrame, part: str, most_folders: int = 32,
+    def append(self, name: str, df: DataFrame, part: str | None = None, most_folders: int = 32,
                compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Add ``df`` to the table and return it as stored.  Parts in too many folders become one each, and
-        ``compact`` may then leave out rows that later ones have made useless."""
+        """Add ``df`` to the table, divided by the column ``part`` if given, and return it as stored.  Parts in too
+        many folders become one each, and ``compact`` may then leave out rows that later ones have made useless."""
         new = self._write(name, df, part)
         parts = {p: self._parts(name).get(p, []) + new.get(p, []) for p in {*self._parts(name), *new}}
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": parts}
